@@ -84,3 +84,15 @@ def money(c) -> Column:
 def cents_sum(c) -> Column:
     """Sum of amounts exact to the cent, as ``decimal(18,2)``."""
     return F.sum(money(c)).cast("decimal(18,2)")
+
+
+def seconds_between(start, end) -> Column:
+    """``end - start`` in seconds (fraction kept) for ``timestamp_ntz``
+    values, computed from the interval's fields so no time zone is involved."""
+    d = _col(end) - _col(start)
+    return (
+        F.extract(F.lit("DAY"), d).cast("double") * 86400
+        + F.extract(F.lit("HOUR"), d).cast("double") * 3600
+        + F.extract(F.lit("MINUTE"), d).cast("double") * 60
+        + F.extract(F.lit("SECOND"), d).cast("double")
+    )
