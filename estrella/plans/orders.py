@@ -340,8 +340,9 @@ def first_order_channel_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 FIRST_ORDER_CHANNEL_MIX_SQL = ORDERS_SQL_CTES + """
 , b AS (SELECT * FROM cur WHERE customer_id IS NOT NULL AND order_at IS NOT NULL),
-per AS (SELECT customer_id, arg_min(channel_id, (order_at, order_id)) AS channel_id, count(*) AS n
-        FROM b GROUP BY customer_id)
+n AS (SELECT customer_id, count(*) AS n FROM b GROUP BY customer_id),
+per AS (SELECT b.customer_id, b.channel_id, n.n FROM b JOIN n USING (customer_id)
+        QUALIFY row_number() OVER (PARTITION BY b.customer_id ORDER BY b.order_at, b.order_id) = 1)
 SELECT channel_id, count(*) AS new_customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
        count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_rate
 FROM per GROUP BY channel_id

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from estrella.plans import staging as stg
 from estrella.plans import warehouse as wh
 from tests.compare import assert_same_rows
+from tests.conftest import data_root, duck_for
 
 CASES = [
     (stg.stg_address, stg.STG_ADDRESS_SQL),
@@ -36,6 +39,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, query, sql):
-    assert_same_rows(query(spark, sf_dir), duck.execute(sql).fetchdf())
+def test_matches_reference_sql(spark, folder, query, sql):
+    path = os.path.join(data_root(), folder)
+    assert_same_rows(query(spark, path), duck_for(path).execute(sql).fetchdf())
