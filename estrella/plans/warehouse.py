@@ -301,9 +301,15 @@ def warehouse_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return warehouse_plans(staged)[name]
 
 
-def build_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, staging_dir: str, warehouse_dir: str, current: set[str] | None = None
+) -> DataFrame:
     """Read the staging layer back by name and write dimensions, then facts.
 
+    ``current`` names the staging tables written by the staging run this
+    warehouse belongs to; other stored staging tables (kept from earlier
+    runs) are treated as absent, so every table comes from the same input.
+
     Key maps come from the dimensions as written in this run; the order
     bridge is built once from them and checkpointed (to the shared
     checkpoint folder) so all child facts use the same one.  A table whose
@@ -313,7 +319,8 @@ def build_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str) -
     Returns the audit ``(table_name, status, row_count)``.
     """
     base = warehouse_dir.rstrip("/")
-    staged = {n: read_layer_table(spark, staging_dir, n) for n in STAGING_TABLES}
+    names = [n for n in STAGING_TABLES if current is None or n in current]
+    staged = {n: read_layer_table(spark, staging_dir, n) for n in names}
     staged = {n: df for n, df in staged.items() if df is not None}
     audit: list[AuditRow] = []
     maps: dict[str, DataFrame] = {}
