@@ -121,7 +121,11 @@ def run_late_session_drop(
 ) -> DataFrame:
     """Hourly session counts under an event-time watermark of ``delay``:
     an hour is written once the watermark passes its end, and sessions that
-    arrive after that are discarded.  The state holds only open hours."""
+    arrive after that are discarded.  The state holds only open hours.
+
+    Spark judges a batch's rows against the watermark reached by the batch
+    before, so a late row is discarded from the batch after the watermark
+    passed its hour onwards."""
     sessions = (
         arriving(spark, source, "web_session", max_files)
         .drop(ARRIVAL)
