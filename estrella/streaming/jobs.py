@@ -14,11 +14,8 @@ fresh folders below the shared work folder.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from estrella.functions.values import money, normalised_label, seconds_between, strict_timestamp
 from estrella.plans.nps import nps_counts, nps_score
@@ -214,49 +211,35 @@ def streaming_nps_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ daily revenue
 
-_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("order_date", T.DateType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("d_orders", T.LongType()),
-        T.StructField("d_cents", T.LongType()),
-    ]
-)
-_VERSION_SCHEMA = T.StructType(
-    [
-        T.StructField("order_date", T.DateType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("cents", T.LongType()),
-    ]
-)
-
-
-def _track_versions(key, batches, state):
-    """Keep an order's current version; emit its retraction and insertion.
-
-    Rows of one batch are applied in arrival order, so the last arrived row
-    is the version that stays.
+
+def version_deltas(histories: DataFrame) -> DataFrame:
+    """Retraction of each touched order's previous version and insertion of
+    its new one, from the order's version history.
+
+    Every history element carries the timestamp of the micro-batch it
+    arrived in (Spark keeps that timestamp in its offset log and reuses it
+    when a batch is replayed).  The elements of the newest timestamp are this
+    batch's arrivals; the latest element before them is the version the
+    order had until now, and the latest element overall is its new version.
     """
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["_file", "_row"])
-    last = pdf.iloc[-1]
-    out = []
-    if state.exists:
-        old_date, old_customer, old_cents = state.get
-        if old_date is not None:
-            out.append((old_date, old_customer, -1, -old_cents))
-    new_date = None if pd.isna(last["order_date"]) else last["order_date"]
-    new_customer = None if pd.isna(last["customer_id"]) else int(last["customer_id"])
-    new_cents = 0 if pd.isna(last["cents"]) else int(last["cents"])
-    if isinstance(new_date, pd.Timestamp):
-        new_date = new_date.date()
-    if new_date is not None:
-        out.append((new_date, new_customer, 1, new_cents))
-    state.update((new_date, new_customer, new_cents))
-    if out:
-        yield pd.DataFrame(out, columns=["order_date", "customer_id", "d_orders", "d_cents"]).astype(
-            {"customer_id": "Int64", "d_orders": "int64", "d_cents": "int64"}
+    newest = F.array_max(F.transform("history", lambda v: v["tag"]))
+    new = F.array_max("history")
+    prev = F.array_max(F.filter("history", lambda v: v["tag"] < newest))
+
+    def delta(version, sign: int):
+        return F.when(
+            version.isNotNull() & version["order_date"].isNotNull(),
+            F.struct(
+                version["order_date"].alias("order_date"),
+                version["customer_id"].alias("customer_id"),
+                F.lit(sign).cast("long").alias("d_orders"),
+                (version["cents"] * F.lit(sign)).alias("d_cents"),
+            ),
         )
 
+    changes = histories.select(F.explode(F.array(delta(prev, -1), delta(new, 1))).alias("d"))
+    return changes.where(F.col("d").isNotNull()).select("d.*")
+
 
 class _DailyRevenueSink:
     """Store the batch's deltas, then recompute and upsert the days they touch."""
@@ -265,8 +248,9 @@ class _DailyRevenueSink:
         self.deltas = f"{out.rstrip('/')}/deltas"
         self.daily = UpsertLog(f"{out.rstrip('/')}/daily", ["order_date"])
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
+    def __call__(self, histories: DataFrame, epoch_id: int) -> None:
+        spark = histories.sparkSession
+        batch = version_deltas(histories)
         batch.write.mode("overwrite").partitionBy("order_date").parquet(f"{self.deltas}/batch_epoch={epoch_id}")
         days = [r.order_date for r in batch.select("order_date").distinct().collect()]
         if not days:
@@ -292,24 +276,28 @@ class _DailyRevenueSink:
 def run_daily_revenue(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Daily orders, revenue and customers that follow order amendments.
 
-    A stateful operator keyed by order id keeps each order's current version
-    (``applyInPandasWithState``) and emits a retraction of the old version
-    and an insertion of the new one; the sink folds these deltas into the
-    days they touch.
+    A streaming aggregation keyed by order id keeps each order's (short)
+    version history in Spark's state store; per batch, the sink turns the
+    histories of the touched orders into retract/insert deltas, stores them
+    by day and recomputes only the days they touch.  Days are partitions of
+    the delta table, so a batch reads just the days it changed.
     """
-    rows = arriving(spark, source, "sales_order", max_files).select(
-        "order_id",
-        "customer_id",
+    rows = (
+        arriving(spark, source, "sales_order", max_files)
+        .where(F.col("order_id").isNotNull())
+        .withColumn("__tag", F.current_timestamp())
+    )
+    version = F.struct(
+        F.col("__tag").alias("tag"),
+        F.col(f"{ARRIVAL}.file").alias("file"),
+        F.col(f"{ARRIVAL}.row").alias("row"),
         strict_timestamp("created_at").cast("date").alias("order_date"),
+        F.col("customer_id").alias("customer_id"),
         (money("total_amount") * 100).cast("long").alias("cents"),
-        F.col(f"{ARRIVAL}.file").alias("_file"),
-        F.col(f"{ARRIVAL}.row").alias("_row"),
-    ).where(F.col("order_id").isNotNull())
-    deltas = rows.groupBy("order_id").applyInPandasWithState(
-        _track_versions, _DELTA_SCHEMA, _VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    histories = rows.groupBy("order_id").agg(F.collect_list(version).alias("history"))
     sink = _DailyRevenueSink(out)
-    _drain(deltas.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint))
+    _drain(histories.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
     return sink.read(spark)
 
 
