@@ -15,8 +15,9 @@ from __future__ import annotations
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 ORD = "_ord"
 
@@ -135,6 +136,71 @@ def with_file_order(df: DataFrame, ord_col: str = ORD) -> DataFrame:
     return out.drop("_file_path", "_file_rank", "_row_index")
 
 
+# CSV raw files: one header row, comma separated, quotes doubled inside
+# quoted fields, empty field for null; any other text (such as NA) is kept.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
+}
+
+
+def with_split_order(df: DataFrame, ord_col: str = ORD) -> DataFrame:
+    """Append the file-order ordinal to a scan without ``row_index`` (CSV).
+
+    Within one file split, rows are read in file order and Spark's row id
+    (``monotonically_increasing_id``) counts them; a small table of splits
+    (one row per split: first row id and row count) gives each split's
+    offset inside its file.  The ordinal is then the file's rank by name
+    (high bits) plus the row's exact position in the file.
+    """
+    files = sorted({_normalise_path(f) for f in df.inputFiles()})
+    tagged = df.select(
+        "*",
+        _normalise_col(F.col("_metadata.file_path")).alias("__file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__rid"),
+    )
+    spark = df.sparkSession
+    splits = tagged.groupBy("__file", "__block").agg(
+        F.min("__rid").alias("__rid0"), F.count(F.lit(1)).alias("__rows")
+    )
+    earlier = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = spark.createDataFrame(list(enumerate(files)), "__rank LONG, __file STRING")
+    splits = splits.join(F.broadcast(ranks), "__file").select(
+        "__file", "__block", "__rid0",
+        (F.shiftleft(F.col("__rank"), ROW_BITS) + F.coalesce(F.sum("__rows").over(earlier), F.lit(0))).alias("__base"),
+    )
+    out = tagged.join(splits, ["__file", "__block"])
+    out = out.withColumn(ord_col, F.col("__base") + F.col("__rid") - F.col("__rid0"))
+    return out.drop("__file", "__block", "__rid", "__rid0", "__base")
+
+
+def _typed_from_text(df: DataFrame, schema: str, table: str) -> DataFrame:
+    """Select the declared columns by header name and cast text to types.
+
+    Integer ids go through a decimal so ``1.0`` reads as 1; a fraction is an
+    error naming the table and column, not a silent truncation.
+    """
+    declared = StructType.fromDDL(schema)
+    cols = []
+    for f in declared.fields:
+        c = F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast("string")
+        if isinstance(f.dataType, (LongType, IntegerType)):
+            d = c.try_cast("decimal(38,6)")
+            bad = c.isNotNull() & (d.isNull() | (d != F.floor(d)))
+            c = F.when(bad, F.raise_error(F.lit(f"{table}.{f.name}: not an integer"))).otherwise(d).cast(f.dataType)
+        elif f.dataType.simpleString() != "string":
+            c = c.try_cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return df.select(*cols, *[x for x in df.columns if x == ORD])
+
+
 def read_table(
     spark: SparkSession,
     base_dir: str,
@@ -156,7 +222,9 @@ def read_table(
     for path in table_paths(base_dir, name, fmt):
         try:
             reader = spark.read.format(fmt)
-            if schema is not None:
+            if fmt == "csv":
+                reader = reader.options(**CSV_OPTIONS)
+            elif schema is not None:
                 reader = reader.schema(schema)
             df = reader.load(path)
         except AnalysisException as err:
@@ -164,6 +232,10 @@ def read_table(
                 last_err = err
                 continue
             raise
+        if fmt == "csv":
+            if ordered:
+                df = with_split_order(df)
+            return _typed_from_text(df, schema, name) if schema is not None else df
         if ordered:
             df = with_file_order(df)
         return df
