@@ -30,7 +30,16 @@ from pyspark.sql import functions as F
 
 from estrella.functions.columns import without_ord
 from estrella.operators.joins import Lookup, flatten, lookup_join, parent_join, shared_key_join
-from estrella.sources.layers import SKIPPED, WRITTEN, AuditRow, audit_frame, is_empty, read_layer_table, write_table
+from estrella.sources.layers import (
+    SKIPPED,
+    WRITTEN,
+    AuditRow,
+    audit_frame,
+    is_empty,
+    read_layer_table,
+    run_concurrently,
+    write_table,
+)
 from estrella.sources.tables import ORD, RAW_SCHEMAS, MissingTableError, read_tables
 
 # Staging tables in build order, with the raw table that drives each.
@@ -238,35 +247,51 @@ def staged_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return without_ord(staging_plans(raw, spark)[name])
 
 
+# Staging tables grouped so that each group needs only earlier groups.
+STAGING_WAVES = (
+    ("stg_address", "stg_product_category", "stg_customer", "stg_channel", "stg_province",
+     "stg_web_session", "stg_nps_response"),
+    ("stg_store", "stg_product"),
+    ("stg_sales_order",),
+    ("stg_sales_order_item", "stg_payment", "stg_shipment"),
+)
+
+
 def build_staging(spark: SparkSession, raw_dir: str, staging_dir: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw tables and write all thirteen staging tables.
 
     Each table is written as ``<staging_dir>/<name>`` (replacing the earlier
     one) with its ``_ord`` column, then read back as the lookup for the
-    tables built after it.  A table whose driving raw table is absent or
-    empty is skipped and its earlier output is kept.  A lookup missing while
-    its driving table has rows raises :class:`MissingTableError`.
+    tables built after it.  Tables of one wave of :data:`STAGING_WAVES` are
+    independent and are written concurrently.  A table whose driving raw
+    table is absent or empty is skipped and its earlier output is kept.  A
+    lookup missing while its driving table has rows raises
+    :class:`MissingTableError`.
 
     Returns the audit ``(table_name, status, row_count)``.
     """
     raw = read_tables(spark, raw_dir, fmt=fmt)
     staged: dict[str, DataFrame] = {}
-    audit: list[AuditRow] = []
-    for name, driver in STAGING_DRIVERS.items():
+    audit: dict[str, AuditRow] = {}
+
+    def build(name: str):
+        driver = STAGING_DRIVERS[name]
         if raw.get(driver) is None:
-            audit.append(AuditRow(name, SKIPPED, None))
-            continue
+            return AuditRow(name, SKIPPED, None), None
         plan = _BUILDERS[name](raw, staged)
         if is_empty(raw[driver]):
             # Nothing to write, but later tables still see an empty lookup.
-            staged[name] = plan
-            audit.append(AuditRow(name, SKIPPED, None))
-            continue
-        path = f"{staging_dir.rstrip('/')}/{name}"
-        rows = write_table(plan, path)
-        staged[name] = read_layer_table(spark, staging_dir, name)
-        audit.append(AuditRow(name, WRITTEN, rows))
-    return audit_frame(spark, audit)
+            return AuditRow(name, SKIPPED, None), plan
+        rows = write_table(plan, f"{staging_dir.rstrip('/')}/{name}")
+        return AuditRow(name, WRITTEN, rows), read_layer_table(spark, staging_dir, name)
+
+    for wave in STAGING_WAVES:
+        done = run_concurrently([lambda n=n: build(n) for n in wave])
+        for name, (row, df) in zip(wave, done):
+            audit[name] = row
+            if df is not None:
+                staged[name] = df
+    return audit_frame(spark, [audit[n] for n in STAGING_TABLES])
 
 
 def stg_address(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -25,7 +25,16 @@ from estrella.functions.values import required_key, strict_timestamp
 from estrella.operators.dedupe import keep_first, keep_last
 from estrella.operators.keys import first_appearance_keys, number_by_order, resolve_key, sorted_sequence_keys
 from estrella.plans.staging import STAGING_SQL_CTES, STAGING_TABLES, LazyTables, staging_plans
-from estrella.sources.layers import SKIPPED, WRITTEN, AuditRow, audit_frame, is_empty, read_layer_table, write_table
+from estrella.sources.layers import (
+    SKIPPED,
+    WRITTEN,
+    AuditRow,
+    audit_frame,
+    is_empty,
+    read_layer_table,
+    run_concurrently,
+    write_table,
+)
 from estrella.sources.tables import ORD, read_tables
 
 
@@ -302,19 +311,21 @@ def warehouse_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 
 
 def build_warehouse(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str, current: set[str] | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str, current: dict[str, int] | None = None
 ) -> DataFrame:
     """Read the staging layer back by name and write dimensions, then facts.
 
-    ``current`` names the staging tables written by the staging run this
-    warehouse belongs to; other stored staging tables (kept from earlier
-    runs) are treated as absent, so every table comes from the same input.
+    ``current`` maps the staging tables written by the staging run this
+    warehouse belongs to onto their row counts; other stored staging tables
+    (kept from earlier runs) are treated as absent, so every table comes
+    from the same input.  Without it every stored staging table is used.
 
-    Key maps come from the dimensions as written in this run; the order
-    bridge is built once from them and checkpointed (to the shared
-    checkpoint folder) so all child facts use the same one.  A table whose
-    staging input is absent or empty is skipped and its earlier output kept;
-    the ordinal column never reaches an output.
+    Dimensions (and the date dimension) are written concurrently; key maps
+    come from the dimensions as written in this run; the order bridge is
+    built once from them and checkpointed (to the shared checkpoint folder);
+    then the facts are written concurrently, all sharing the same bridge.
+    A table whose staging input is absent or empty is skipped and its
+    earlier output kept; the ordinal column never reaches an output.
 
     Returns the audit ``(table_name, status, row_count)``.
     """
@@ -322,40 +333,37 @@ def build_warehouse(
     names = [n for n in STAGING_TABLES if current is None or n in current]
     staged = {n: read_layer_table(spark, staging_dir, n) for n in names}
     staged = {n: df for n, df in staged.items() if df is not None}
-    audit: list[AuditRow] = []
-    maps: dict[str, DataFrame] = {}
-    empty = {n: is_empty(df) for n, df in staged.items()}
-
-    for spec in DIMENSIONS:
-        src = staged.get(spec.source)
-        if src is None or empty[spec.source]:
-            audit.append(AuditRow(spec.name, SKIPPED, None))
-            continue
-        rows = write_table(build_dimension(src, spec), f"{base}/{spec.name}")
-        audit.append(AuditRow(spec.name, WRITTEN, rows))
-        if spec.id_col in src.columns:
-            written = read_layer_table(spark, base, spec.name)
-            maps[spec.name] = key_map(written, spec)
-
-    orders = staged.get("stg_sales_order")
-    dates = None if orders is None or empty["stg_sales_order"] else build_date_dimension(orders)
-    if dates is None:
-        audit.append(AuditRow("dim_date", SKIPPED, None))
+    if current is None:
+        checks = run_concurrently([lambda df=df: is_empty(df) for df in staged.values()])
+        empty = dict(zip(staged, checks))
     else:
-        audit.append(AuditRow("dim_date", WRITTEN, write_table(dates, f"{base}/dim_date")))
+        empty = {n: not current.get(n) for n in staged}
+    usable = {n: df for n, df in staged.items() if not empty[n]}
+    audit: dict[str, AuditRow] = {}
+
+    def write(name: str, plan: DataFrame | None) -> AuditRow:
+        if plan is None:
+            return AuditRow(name, SKIPPED, None)
+        return AuditRow(name, WRITTEN, write_table(plan, f"{base}/{name}"))
+
+    dims = [(spec.name, build_dimension(usable[spec.source], spec) if spec.source in usable else None)
+            for spec in DIMENSIONS]
+    orders = usable.get("stg_sales_order")
+    dims.append(("dim_date", build_date_dimension(orders) if orders is not None else None))
+    for row in run_concurrently([lambda n=n, p=p: write(n, p) for n, p in dims]):
+        audit[row.table_name] = row
 
-    bridge = None
-    if orders is not None and not empty["stg_sales_order"]:
-        bridge = build_order_bridge(orders, maps).checkpoint()
-
-    for spec in FACTS:
-        src = staged.get(spec.source)
-        if src is None or empty[spec.source]:
-            audit.append(AuditRow(spec.name, SKIPPED, None))
-            continue
-        rows = write_table(build_fact(src, spec, maps, bridge), f"{base}/{spec.name}")
-        audit.append(AuditRow(spec.name, WRITTEN, rows))
-    return audit_frame(spark, audit)
+    maps: dict[str, DataFrame] = {}
+    for spec in DIMENSIONS:
+        if audit[spec.name].status == WRITTEN and spec.id_col in usable[spec.source].columns:
+            maps[spec.name] = key_map(read_layer_table(spark, base, spec.name), spec)
+    bridge = build_order_bridge(orders, maps).checkpoint() if orders is not None else None
+
+    facts = [(spec.name, build_fact(usable[spec.source], spec, maps, bridge) if spec.source in usable else None)
+             for spec in FACTS]
+    for row in run_concurrently([lambda n=n, p=p: write(n, p) for n, p in facts]):
+        audit[row.table_name] = row
+    return audit_frame(spark, [audit[n] for n in WAREHOUSE_TABLES])
 
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:

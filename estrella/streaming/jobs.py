@@ -250,12 +250,23 @@ class _DailyRevenueSink:
 
     def __call__(self, histories: DataFrame, epoch_id: int) -> None:
         spark = histories.sparkSession
-        batch = version_deltas(histories)
-        batch.write.mode("overwrite").partitionBy("order_date").parquet(f"{self.deltas}/batch_epoch={epoch_id}")
-        days = [r.order_date for r in batch.select("order_date").distinct().collect()]
-        if not days:
+        batch = version_deltas(histories).withColumn("order_month", F.trunc("order_date", "month"))
+        # One file per month and batch: the recompute reads only touched months.
+        (
+            batch.repartition("order_month")
+            .write.mode("overwrite")
+            .partitionBy("order_month")
+            .parquet(f"{self.deltas}/batch_epoch={epoch_id}")
+        )
+        months = [r.order_month for r in batch.select("order_month").distinct().collect()]
+        if not months:
             return
-        touched = spark.read.parquet(self.deltas).where(F.col("order_date").isin(days))
+        days = batch.select("order_date").distinct()
+        touched = (
+            spark.read.parquet(self.deltas)
+            .where(F.col("order_month").isin(months))
+            .join(days, "order_date", "left_semi")
+        )
         per_customer = touched.groupBy("order_date", "customer_id").agg(
             F.sum("d_orders").alias("n"), F.sum("d_cents").alias("c")
         )
@@ -279,8 +290,8 @@ def run_daily_revenue(spark: SparkSession, source: str, out: str, checkpoint: st
     A streaming aggregation keyed by order id keeps each order's (short)
     version history in Spark's state store; per batch, the sink turns the
     histories of the touched orders into retract/insert deltas, stores them
-    by day and recomputes only the days they touch.  Days are partitions of
-    the delta table, so a batch reads just the days it changed.
+    by month and recomputes only the days they touch.  Months are partitions
+    of the delta table, so a batch reads just the months it changed.
     """
     rows = (
         arriving(spark, source, "sales_order", max_files)
