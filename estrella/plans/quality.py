@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estrella.sources.tables import ORD, RAW_SCHEMAS, RAW_TABLES, read_table
+from estrella.functions.values import strict_timestamp
+from estrella.plans.staging import staging_plans
+from estrella.plans.warehouse import FACTS, warehouse_plans
+from estrella.sources.tables import ORD, RAW_SCHEMAS, RAW_TABLES, read_table, read_tables
 
 PROFILE_COLUMNS = ["row_count", "distinct_keys", "exact_copy_rows", "null_cells"]
 
@@ -152,3 +155,64 @@ REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
 FROM {c}"""
     for c, col, p, pid in RELATIONS
 )
+
+
+def fact_key_coverage_of(facts: dict[str, DataFrame]) -> DataFrame:
+    """Per fact and dimension key: rows, resolved keys, unresolved keys and
+    the resolved share.  Unknown or null natural ids become null keys (there
+    is no unknown member), so this is where they show up in the warehouse."""
+    parts = []
+    for name, fact in facts.items():
+        keys = [c for c in fact.columns if c.endswith("_key")]
+        counts = fact.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(c).alias(c) for c in keys])
+        pairs = ", ".join(f"'{k}', `{k}`" for k in keys)
+        long = counts.selectExpr(f"'{name}' AS fact_table", "__rows AS rows", f"stack({len(keys)}, {pairs}) AS (key_column, resolved)")
+        parts.append(long)
+    out = reduce(DataFrame.unionByName, parts)
+    return out.select(
+        "fact_table", "key_column", "rows", "resolved",
+        (F.col("rows") - F.col("resolved")).alias("unresolved"),
+        F.when(F.col("rows") > 0, F.col("resolved") / F.col("rows")).alias("resolved_share"),
+    )
+
+
+def fact_key_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many fact rows found their dimension key, per fact and key."""
+    plans = warehouse_plans(staging_plans(read_tables(spark, raw_dir), spark))
+    return fact_key_coverage_of({f.name: plans[f.name] for f in FACTS})
+
+
+def order_date_gaps_of(orders: DataFrame) -> DataFrame:
+    """Runs of calendar days, between the first and last order day, on which
+    no order has a readable order time; the date dimension leaves them out.
+
+    Days form a small domain (one row per calendar day), so the runs are
+    found with one ordered window over the missing days."""
+    days = orders.select(strict_timestamp("created_at").cast("date").alias("d")).where(F.col("d").isNotNull()).distinct()
+    span = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("d"))
+    missing = calendar.join(days, "d", "left_anti")
+    run = F.date_sub(F.col("d"), F.row_number().over(Window.orderBy("d")).cast("int"))
+    return (
+        missing.withColumn("__run", run)
+        .groupBy("__run")
+        .agg(F.min("d").alias("gap_start"), F.max("d").alias("gap_end"), F.count(F.lit(1)).cast("int").alias("missing_days"))
+        .drop("__run")
+    )
+
+
+def order_date_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Calendar days without orders inside the span of the date dimension."""
+    return order_date_gaps_of(read_table(spark, raw_dir, "sales_order"))
+
+
+ORDER_DATE_GAPS_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT CAST(CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                            THEN try_strptime(created_at, '%Y-%m-%d %H:%M:%S') END AS DATE) AS d
+  FROM sales_order),
+c AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM d),
+m AS (SELECT d FROM c EXCEPT SELECT d FROM d WHERE d IS NOT NULL),
+r AS (SELECT d, d - CAST(row_number() OVER (ORDER BY d) AS INTEGER) AS run FROM m)
+SELECT min(d) AS gap_start, max(d) AS gap_end, CAST(count(*) AS INTEGER) AS missing_days FROM r GROUP BY run
+"""

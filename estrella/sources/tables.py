@@ -91,14 +91,16 @@ def _normalise_col(col):
     return F.regexp_replace(col, _SCHEME.pattern, "/")
 
 
-def table_paths(base_dir: str, name: str, fmt: str = "parquet") -> list[str]:
+def table_paths(base_dir: str, name: str, fmt: str = "parquet", dataset_first: bool = False) -> list[str]:
     """Candidate locations of table ``name`` below ``base_dir``.
 
     A table is either a single file ``<name>.<fmt>`` or a dataset directory
-    ``<name>`` (as Spark writes it), tried in that order.
+    ``<name>`` (as Spark writes it), tried in that order, or the other way
+    round with ``dataset_first`` (for layers this library writes).
     """
     base = base_dir.rstrip("/")
-    return [f"{base}/{name}.{fmt}", f"{base}/{name}"]
+    paths = [f"{base}/{name}.{fmt}", f"{base}/{name}"]
+    return paths[::-1] if dataset_first else paths
 
 
 def _is_missing(err: AnalysisException) -> bool:
@@ -208,6 +210,7 @@ def read_table(
     schema: str | None = None,
     fmt: str = "parquet",
     ordered: bool = True,
+    dataset_first: bool = False,
 ) -> DataFrame | None:
     """Read table ``name`` from ``base_dir``; ``None`` when it does not exist.
 
@@ -219,7 +222,7 @@ def read_table(
     if schema is None:
         schema = RAW_SCHEMAS.get(name)
     last_err = None
-    for path in table_paths(base_dir, name, fmt):
+    for path in table_paths(base_dir, name, fmt, dataset_first):
         try:
             reader = spark.read.format(fmt)
             if fmt == "csv":

@@ -39,6 +39,7 @@ CASES = [
     (nps.nps_vs_spend, nps.NPS_VS_SPEND_SQL),
     (quality.raw_key_profile, quality.RAW_KEY_PROFILE_SQL),
     (quality.referential_integrity_report, quality.REFERENTIAL_INTEGRITY_REPORT_SQL),
+    (quality.order_date_gaps, quality.ORDER_DATE_GAPS_SQL),
 ]
 
 
@@ -47,3 +48,15 @@ CASES = [
 def test_matches_reference_sql(spark, folder, query, sql):
     path = os.path.join(data_root(), folder)
     assert_same_rows(query(spark, path), duck_for(path).execute(sql).fetchdf(), rel=1e-7)
+
+
+def test_fact_key_coverage_counts_null_keys(spark, sf_dir):
+    from estrella.plans.warehouse import warehouse_table
+
+    got = {(r.fact_table, r.key_column): (r.rows, r.resolved, r.unresolved) for r in
+           quality.fact_key_coverage(spark, sf_dir).collect()}
+    fact = warehouse_table(spark, sf_dir, "fact_sales_order").toPandas()
+    for key in ("order_key", "customer_key", "channel_key", "store_key"):
+        n = len(fact)
+        resolved = int(fact[key].notna().sum())
+        assert got[("fact_sales_order", key)] == (n, resolved, n - resolved)
