@@ -18,8 +18,6 @@ from estrella.plans.staging import staging_plans
 from estrella.plans.warehouse import FACTS, warehouse_plans
 from estrella.sources.tables import ORD, RAW_SCHEMAS, RAW_TABLES, read_table, read_tables
 
-PROFILE_COLUMNS = ["row_count", "distinct_keys", "exact_copy_rows", "null_cells"]
-
 # Foreign keys between the raw tables: (child table, column, parent table, parent id).
 RELATIONS = [
     ("sales_order", "customer_id", "shopper", "customer_id"),
@@ -45,29 +43,37 @@ def _tag(df: DataFrame, name: str, **cols) -> DataFrame:
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """One row: rows, distinct first-column keys, exact-copy rows, null cells."""
+    """One row: rows, distinct first-column keys, exact-copy rows, null cells.
+
+    One grouped pass over whole rows (null equal to null) counts each
+    distinct row with its multiplicity, combining exact copies map-side;
+    every measure then comes from that smaller set of distinct rows.
+    """
     df = df.drop(ORD)
     key = df.columns[0]
     nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in df.columns])
-    basic = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(nulls).alias("nulls"))
-    keys = df.select(key).distinct().agg(F.count(key).alias("keys"))
-    whole = df.distinct().agg(F.count(F.lit(1)).alias("whole"))
+    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    basic = whole.agg(
+        F.sum("__copies").alias("rows"),
+        F.count(F.lit(1)).alias("whole"),
+        F.sum(nulls * F.col("__copies")).alias("nulls"),
+    )
+    keys = whole.select(key).distinct().agg(F.count(key).alias("keys"))
     none = F.lit(None).cast("long")
     parts = [
-        _tag(basic, name, rows=F.col("rows"), keys=none, whole=none, nulls=F.coalesce(F.col("nulls"), F.lit(0))),
+        _tag(basic, name, rows=F.col("rows"), keys=none, whole=F.col("whole"), nulls=F.col("nulls")),
         _tag(keys, name, rows=none, keys=F.col("keys"), whole=none, nulls=none),
-        _tag(whole, name, rows=none, keys=none, whole=F.col("whole"), nulls=none),
     ]
     merged = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
         *[F.max(c).alias(c) for c in ("rows", "keys", "whole", "nulls")]
     )
     return merged.select(
         "table_name",
-        F.col("rows").alias("row_count"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("row_count"),
         F.col("keys").alias("distinct_keys"),
-        (F.col("rows") - F.col("keys")).alias("repeated_key_rows"),
-        (F.col("rows") - F.col("whole")).alias("exact_copy_rows"),
-        F.col("nulls").alias("null_cells"),
+        (F.coalesce(F.col("rows"), F.lit(0)) - F.col("keys")).cast("long").alias("repeated_key_rows"),
+        (F.coalesce(F.col("rows"), F.lit(0)) - F.col("whole")).cast("long").alias("exact_copy_rows"),
+        F.coalesce(F.col("nulls"), F.lit(0)).cast("long").alias("null_cells"),
     )
 
 
