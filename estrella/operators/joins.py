@@ -20,6 +20,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estrella.functions.columns import check_no_clash, prefix_columns, without_ord
+from estrella.sources.tables import ORD
+
+# Driving rows whose id is null match nothing, but a plain join would hash
+# them all to one partition.  They are spread over this many salt values.
+NULL_SPREAD = 1 << 12
+
+
+def left_id_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON ``left_on = right_on``, nulls matching nothing.
+
+    The join key is the pair (id is null, id or salt): a null id carries a
+    salt taken from the row's ordinal, so null-id rows (anonymous sessions,
+    guest orders) are spread over many partitions instead of one, and can
+    never equal a lookup key, which always has the null flag false.
+    """
+    salt = F.pmod(F.col(ORD), F.lit(NULL_SPREAD)) if ORD in left.columns else F.lit(0).cast("long")
+    lk = F.struct(F.col(left_on).isNull().alias("n"), F.coalesce(F.col(left_on), salt.cast("long")).alias("v"))
+    rk = F.struct(F.lit(False).alias("n"), F.col(right_on).cast("long").alias("v"))
+    joined = left.withColumn("__lkey", lk).join(right.withColumn("__rkey2", rk), F.col("__lkey") == F.col("__rkey2"), "left")
+    return joined.drop("__lkey", "__rkey2")
 
 
 def lookup_join(
@@ -40,7 +60,7 @@ def lookup_join(
         right = prefix_columns(right, prefix)
     rkey = prefix + right_on
     check_no_clash(left, right.columns, f"join on {left_on}")
-    out = left.join(right, F.col(left_on) == F.col(rkey), "left")
+    out = left_id_join(left, right, left_on, rkey)
     return out.drop(rkey) if drop_right_key else out
 
 
@@ -48,7 +68,7 @@ def shared_key_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Join on a same-named key that appears once, in its left position."""
     right = without_ord(right).withColumnRenamed(key, "__rkey")
     check_no_clash(left, [c for c in right.columns if c != "__rkey"], f"join on {key}")
-    return left.join(right, F.col(key) == F.col("__rkey"), "left").drop("__rkey")
+    return left_id_join(left, right, key, "__rkey").drop("__rkey")
 
 
 def parent_join(df: DataFrame, id_col: str, parent_col: str, prefix: str = "parent_") -> DataFrame:
@@ -67,7 +87,7 @@ def role_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, co
         F.col(right_on).alias("__rkey"), *[F.col(k).alias(v) for k, v in columns.items()]
     )
     check_no_clash(left, list(columns.values()), f"role join on {left_on}")
-    return left.join(proj, F.col(left_on) == F.col("__rkey"), "left").drop("__rkey")
+    return left_id_join(left, proj, left_on, "__rkey").drop("__rkey")
 
 
 @dataclass(frozen=True)

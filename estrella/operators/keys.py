@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from estrella.operators.joins import left_id_join
 from estrella.sources.tables import ORD
 
 BUCKET_BITS = 20
@@ -68,7 +69,8 @@ def resolve_key(df: DataFrame, id_col: str, key_map: DataFrame, map_id: str, map
     """Append ``key_col``: the key of ``df[id_col]`` in ``key_map``.
 
     A left equi-join: a null or unknown id gets a null key and the row count
-    never changes (``key_map`` has one row per id).
+    never changes (``key_map`` has one row per id).  Null ids are spread
+    over partitions (see :func:`~estrella.operators.joins.left_id_join`).
     """
     km = key_map.select(F.col(map_id).alias("__kid"), F.col(map_key).alias(key_col))
-    return df.join(km, F.col(id_col) == F.col("__kid"), "left").drop("__kid")
+    return left_id_join(df, km, id_col, "__kid").drop("__kid")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from estrella.functions.columns import existing, first_present_column, rename_columns, select_existing, without_ord
 from estrella.functions.values import required_key, strict_timestamp
 from estrella.operators.dedupe import keep_first, keep_last
+from estrella.operators.joins import left_id_join
 from estrella.operators.keys import first_appearance_keys, number_by_order, resolve_key, sorted_sequence_keys
 from estrella.plans.staging import STAGING_SQL_CTES, STAGING_TABLES, LazyTables, staging_plans
 from estrella.sources.layers import (
@@ -249,13 +250,12 @@ def build_fact(df: DataFrame, spec: FactSpec, key_maps: dict[str, DataFrame], br
     need = [spec.id_col] + (["order_id"] if spec.via_bridge and "order_id" in df.columns else []) + ids
     base = df.select(*dict.fromkeys(need), *payload, ORD)
     own = first_appearance_keys(base, spec.id_col, spec.key_col)
-    out = base.join(own.withColumnRenamed(spec.id_col, "__own"), F.col(spec.id_col) == F.col("__own"), "left")
-    out = out.drop("__own")
+    out = left_id_join(base, own.withColumnRenamed(spec.id_col, "__own"), spec.id_col, "__own").drop("__own")
     keys: list[str] = []
     if spec.via_bridge and bridge is not None and "order_id" in base.columns:
         bkeys = [c for c in bridge.columns if c != "order_id"]
         b = bridge.withColumnRenamed("order_id", "__bo")
-        out = out.join(b, F.col("order_id") == F.col("__bo"), "left").drop("__bo")
+        out = left_id_join(out, b, "order_id", "__bo").drop("__bo")
         keys += bkeys
     out, direct_keys = resolve_keys(out, ids, key_maps)
     keys += direct_keys
