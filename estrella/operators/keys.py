@@ -74,3 +74,22 @@ def resolve_key(df: DataFrame, id_col: str, key_map: DataFrame, map_id: str, map
     """
     km = key_map.select(F.col(map_id).alias("__kid"), F.col(map_key).alias(key_col))
     return left_id_join(df, km, id_col, "__kid").drop("__kid")
+
+
+def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """Add ``out``: the largest ``value_col`` among rows earlier in
+    ``order_col`` (null for the first row), without a global window.
+
+    Rows are bucketed by ``order_col >> bucket_bits``; a window inside each
+    bucket gives the running maximum there, and a running maximum over the
+    small table of bucket maxima (one row per bucket) gives what came before
+    the bucket.
+    """
+    bucketed = df.withColumn("__bucket", F.shiftright(F.col(order_col), bucket_bits))
+    within = Window.partitionBy("__bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("__local", F.max(value_col).over(within))
+    tops = bucketed.groupBy("__bucket").agg(F.max(value_col).alias("__top"))
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select("__bucket", F.max("__top").over(before).alias("__carried"))
+    joined = local.join(carried, "__bucket")
+    return joined.withColumn(out, F.greatest(F.col("__local"), F.col("__carried"))).drop("__bucket", "__local", "__carried")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrella.functions.values import strict_timestamp
+from estrella.operators.keys import prefix_max_before
+from estrella.operators.timejoin import event_micros
 from estrella.plans.staging import staging_plans
 from estrella.plans.warehouse import FACTS, warehouse_plans
 from estrella.sources.tables import ORD, RAW_SCHEMAS, RAW_TABLES, read_table, read_tables
@@ -222,3 +224,64 @@ m AS (SELECT d FROM c EXCEPT SELECT d FROM d WHERE d IS NOT NULL),
 r AS (SELECT d, d - CAST(row_number() OVER (ORDER BY d) AS INTEGER) AS run FROM m)
 SELECT min(d) AS gap_start, max(d) AS gap_end, CAST(count(*) AS INTEGER) AS missing_days FROM r GROUP BY run
 """
+
+
+# Event time of each table whose rows arrive roughly in event order.
+EVENT_TIMES = {
+    "sales_order": "created_at",
+    "payment": "created_at",
+    "web_session": "started_at",
+    "nps_response": "responded_at",
+}
+
+_HOUR_US = 3_600_000_000
+
+
+def arrival_lateness_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """How far rows arrive behind the event time already seen, per table.
+
+    A row is late by ``max(event time of earlier rows in file order) - own
+    event time`` when that is positive.  Rows without a readable event time
+    are left out.  Knowing the lateness tells a streaming job how long a
+    watermark delay it needs."""
+    parts = []
+    for name, column in EVENT_TIMES.items():
+        df = tables.get(name)
+        if df is None:
+            continue
+        when = strict_timestamp(column) if dict(df.dtypes)[column] == "string" else F.col(column)
+        events = df.select(ORD, event_micros(when).alias("__t")).where(F.col("__t").isNotNull())
+        seen = prefix_max_before(events, ORD, "__t", "__seen")
+        late = F.greatest(F.col("__seen") - F.col("__t"), F.lit(0))
+        parts.append(
+            seen.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.sum((late > 0).cast("long")).alias("late_rows"),
+                F.sum((late > _HOUR_US).cast("long")).alias("late_over_1h"),
+                F.sum((late > 24 * _HOUR_US).cast("long")).alias("late_over_1d"),
+                (F.max(late) / F.lit(float(_HOUR_US))).alias("max_late_hours"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def arrival_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per event table: rows that arrive after later events, and how late."""
+    return arrival_lateness_of({n: read_table(spark, raw_dir, n) for n in EVENT_TIMES})
+
+
+def _lateness_sql(name: str, column: str) -> str:
+    t = (
+        rf"CASE WHEN regexp_full_match({column}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}') "
+        rf"THEN try_strptime({column}, '%Y-%m-%d %H:%M:%S') END"
+        if name == "sales_order"
+        else column
+    )
+    return f"""SELECT '{name}' AS table_name, count(*) AS rows,
+  count(*) FILTER (WHERE late > 0) AS late_rows, count(*) FILTER (WHERE late > 3600000000) AS late_over_1h,
+  count(*) FILTER (WHERE late > 86400000000) AS late_over_1d, max(late) / 3600000000.0 AS max_late_hours
+FROM (SELECT greatest(coalesce(max(t) OVER (ORDER BY _ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - t, 0), 0) AS late
+      FROM (SELECT _ord, epoch_us({t}) AS t FROM (SELECT row_number() OVER () AS _ord, * FROM {name})) WHERE t IS NOT NULL)"""
+
+
+ARRIVAL_LATENESS_SQL = "\nUNION ALL\n".join(_lateness_sql(n, c) for n, c in EVENT_TIMES.items())

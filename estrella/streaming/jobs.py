@@ -64,7 +64,10 @@ def run_session_enrichment(
 ) -> DataFrame:
     """Enrich each new session once with its customer's segment (first
     shopper row per customer) and its duration in whole seconds."""
-    segments = first_names(shopper, "customer_id", "segment", "segment").withColumnRenamed("customer_id", "__cid")
+    # The lookup side is computed once and checkpointed, not per micro-batch.
+    segments = (
+        first_names(shopper, "customer_id", "segment", "segment").withColumnRenamed("customer_id", "__cid").checkpoint()
+    )
     sessions = arriving(spark, source, "web_session", max_files).drop(ARRIVAL).dropDuplicates(["session_id"])
     enriched = sessions.join(segments, F.col("customer_id") == F.col("__cid"), "left").select(
         "session_id",
@@ -185,7 +188,7 @@ def run_nps_by_channel(
     spark: SparkSession, source: str, channels: DataFrame, out: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Continuously updated NPS per channel; names from the channel table."""
-    names = first_names(channels, "channel_id", "name", "channel_name").withColumnRenamed("channel_id", "__cid")
+    names = first_names(channels, "channel_id", "name", "channel_name").withColumnRenamed("channel_id", "__cid").checkpoint()
     responses = (
         arriving(spark, source, "nps_response", max_files)
         .drop(ARRIVAL)

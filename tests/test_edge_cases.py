@@ -161,3 +161,22 @@ def test_prefix_clash_is_an_error(spark):
     staged = staging_plans(raw)
     with pytest.raises(ColumnClashError):
         stage_sales_order(orders, raw["sales_channel"], raw["shopper"], staged["stg_store"], staged["stg_address"])
+
+
+@pytest.mark.parametrize("bits", [0, 3, 20])
+def test_prefix_max_matches_running_maximum(spark, bits):
+    import random
+
+    from estrella.operators.keys import prefix_max_before
+
+    rng = random.Random(9)
+    ords = rng.sample(range(5000), 400)
+    rows = [(o, rng.choice([None, rng.randint(0, 1000)])) for o in ords]
+    df = spark.createDataFrame(rows, "o BIGINT, v BIGINT").repartition(5)
+    got = {r.o: r.m for r in prefix_max_before(df, "o", "v", "m", bucket_bits=bits).collect()}
+    best, want = None, {}
+    for o, v in sorted(rows):
+        want[o] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == want

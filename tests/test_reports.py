@@ -40,6 +40,7 @@ CASES = [
     (quality.raw_key_profile, quality.RAW_KEY_PROFILE_SQL),
     (quality.referential_integrity_report, quality.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (quality.order_date_gaps, quality.ORDER_DATE_GAPS_SQL),
+    (quality.arrival_lateness, quality.ARRIVAL_LATENESS_SQL),
 ]
 
 
