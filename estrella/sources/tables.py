@@ -174,7 +174,9 @@ def with_split_order(df: DataFrame, ord_col: str = ORD) -> DataFrame:
     )
     earlier = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     ranks = spark.createDataFrame(list(enumerate(files)), "__rank LONG, __file STRING")
-    splits = splits.join(F.broadcast(ranks), "__file").select(
+    if len(files) <= BROADCAST_FILE_LIMIT:
+        ranks = F.broadcast(ranks)
+    splits = splits.join(ranks, "__file").select(
         "__file", "__block", "__rid0",
         (F.shiftleft(F.col("__rank"), ROW_BITS) + F.coalesce(F.sum("__rows").over(earlier), F.lit(0))).alias("__base"),
     )
