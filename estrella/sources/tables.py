@@ -138,6 +138,11 @@ def with_file_order(df: DataFrame, ord_col: str = ORD) -> DataFrame:
     return out.drop("_file_path", "_file_rank", "_row_index")
 
 
+# Spark's CSV reader turns a quoted empty field into ``emptyValue`` and then
+# compares it with ``nullValue``; reading it as this mark and mapping the mark
+# back to empty text keeps null (an empty field) and empty text ("") apart.
+EMPTY_MARK = "\u0001"
+
 # CSV raw files: one header row, comma separated, quotes doubled inside
 # quoted fields, empty field for null; any other text (such as NA) is kept.
 CSV_OPTIONS = {
@@ -146,6 +151,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "emptyValue": EMPTY_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -195,6 +201,7 @@ def _typed_from_text(df: DataFrame, schema: str, table: str) -> DataFrame:
     cols = []
     for f in declared.fields:
         c = F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast("string")
+        c = F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c)
         if isinstance(f.dataType, (LongType, IntegerType)):
             d = c.try_cast("decimal(38,6)")
             bad = c.isNotNull() & (d.isNull() | (d != F.floor(d)))

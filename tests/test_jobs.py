@@ -102,3 +102,49 @@ def test_csv_export_reads_back_unchanged(spark, small_dir, workdir):
 def _first_part(path):
     parts = sorted(p for p in os.listdir(path) if p.startswith("part-") and os.path.getsize(os.path.join(path, p)))
     return os.path.join(path, parts[0])
+
+
+def _write_csv(table, path):
+    """Write an Arrow table as headed CSV: text always quoted (quotes
+    doubled), null as an empty field, timestamps as ``yyyy-MM-dd HH:mm:ss``
+    with the fraction when present."""
+    import datetime as dt
+
+    def field(v):
+        if v is None:
+            return ""
+        if isinstance(v, str):
+            return '"' + v.replace('"', '""') + '"'
+        if isinstance(v, dt.datetime):
+            return v.isoformat(sep=" ")
+        return repr(v) if isinstance(v, float) else str(v)
+
+    cols = table.column_names
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(",".join(cols) + "\n")
+        for row in table.to_pylist():
+            fh.write(",".join(field(row[c]) for c in cols) + "\n")
+
+
+def test_csv_raw_tables_build_the_same_warehouse_as_parquet(spark, small_dir, workdir):
+    import pyarrow.parquet as pq
+
+    from estrella.sources.tables import RAW_TABLES
+
+    csv_dir = f"{workdir}/csv_raw"
+    os.makedirs(csv_dir)
+    for name in RAW_TABLES:
+        src = os.path.join(small_dir, f"{name}.parquet")
+        if os.path.exists(src):
+            _write_csv(pq.read_table(src), os.path.join(csv_dir, f"{name}.csv"))
+    from_csv = jobs.refresh_warehouse(spark, csv_dir, f"{workdir}/c", fmt="csv").collect()
+    from_parquet = jobs.refresh_warehouse(spark, small_dir, f"{workdir}/p").collect()
+    assert sorted(from_csv) == sorted(from_parquet)
+    for layer, names in (("staging", STAGING_TABLES), ("warehouse", WAREHOUSE_TABLES)):
+        for name in names:
+            a = read_layer_table(spark, f"{workdir}/c/{layer}", name)
+            b = read_layer_table(spark, f"{workdir}/p/{layer}", name)
+            if a is None or b is None:
+                assert a is None and b is None
+                continue
+            assert sorted(a.collect()) == sorted(b.collect()), name
