@@ -148,3 +148,27 @@ def test_csv_raw_tables_build_the_same_warehouse_as_parquet(spark, small_dir, wo
                 assert a is None and b is None
                 continue
             assert sorted(a.collect()) == sorted(b.collect()), name
+
+
+def test_csv_export_keeps_tricky_text(spark, workdir):
+    import datetime as dt
+
+    from estrella.sources.layers import write_table
+
+    # made-up values for the test: commas, quotes, line breaks, edge blanks,
+    # leading zeros, accents, the word NA, empty text and nulls
+    rows = [
+        (1, "01001", "NA", "Córdoba", 'a "q", b', "  padded  ", "", "line1\nline2",
+         dt.datetime(2024, 1, 2, 3, 4, 5), dt.datetime(2024, 1, 2, 3, 4, 5, 120000), dt.date(2024, 2, 29), 1.5),
+        (2, None, None, "ñandú", ",", '"', " ", "\r\n", None, None, None, None),
+    ]
+    schema = ("id BIGINT, a STRING, b STRING, c STRING, d STRING, e STRING, f STRING, h STRING, "
+              "t TIMESTAMP_NTZ, t2 TIMESTAMP_NTZ, dd DATE, x DOUBLE")
+    df = spark.createDataFrame(rows, schema)
+    n = write_table(jobs._csv_ready(df), f"{workdir}/t", fmt="csv", options=jobs.CSV_WRITE_OPTIONS)
+    assert n == 2
+    back = jobs.read_csv_export(spark, f"{workdir}/t", schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+    text = "".join(open(os.path.join(f"{workdir}/t", p), encoding="utf-8").read()
+                   for p in sorted(os.listdir(f"{workdir}/t")) if p.startswith("part-"))
+    assert "2024-01-02 03:04:05.12" in text and "2024-01-02 03:04:05," in text and '""' in text

@@ -43,6 +43,7 @@ def test_csv_order_is_exact_across_splits(spark, workdir):
 
 def test_csv_ids_written_as_decimals_read_as_integers(spark, workdir):
     os.makedirs(f"{workdir}/sales_channel")
+    # made-up channel rows for the test: an id written as a decimal, quotes, blanks and a null
     with open(f"{workdir}/sales_channel/c.csv", "w", encoding="utf-8") as fh:
         fh.write('channel_id,code,name\n1.0,W,"Web, ""online"""\n2, S ,\n')
     rows = read_table(spark, workdir, "sales_channel", fmt="csv").orderBy("_ord").collect()
