@@ -180,3 +180,22 @@ def test_prefix_max_matches_running_maximum(spark, bits):
         if v is not None:
             best = v if best is None else max(best, v)
     assert got == want
+
+
+def test_shipments_inherit_keys_from_the_last_order_version(spark):
+    raw = _raw(spark)
+    # made-up shipments: one of a known order, one of an unknown order
+    raw["shipment"] = frame(
+        spark,
+        [(900, 1, dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 4), 0), (901, 777, None, None, 1)],
+        "shipment_id BIGINT, order_id BIGINT, shipped_at TIMESTAMP_NTZ, delivered_at TIMESTAMP_NTZ, _ord BIGINT",
+    )
+    staged = staging_plans(raw)
+    assert staged["stg_shipment"].columns[:4] == ["shipment_id", "order_id", "shipped_at", "delivered_at"]
+    assert "ord_store_addr_province_name" in staged["stg_shipment"].columns
+    fact = warehouse_plans(staged)["fact_shipments"]
+    assert fact.columns == ["shipment_key", "customer_key", "channel_key", "store_key", "shipped_at", "delivered_at"]
+    rows = {r.shipment_key: r for r in fact.collect()}
+    assert set(rows) == {1, 2}
+    assert rows[1].customer_key == 1 and rows[1].channel_key == 1
+    assert rows[2].customer_key is None and rows[2].store_key is None
