@@ -30,16 +30,16 @@ NULL_SPREAD = 1 << 12
 def left_id_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_on = right_on``, nulls matching nothing.
 
-    The join key is the pair (id is null, id or salt): a null id carries a
-    salt taken from the row's ordinal, so null-id rows (anonymous sessions,
-    guest orders) are spread over many partitions instead of one, and can
-    never equal a lookup key, which always has the null flag false.
+    The equi-join key of the left side is the id, or for a null id a salt
+    taken from the row's ordinal, so null-id rows (anonymous sessions, guest
+    orders) are hashed over many partitions instead of one.  The extra join
+    condition that the left id is not null keeps a salted row from ever
+    matching a lookup row.
     """
-    salt = F.pmod(F.col(ORD), F.lit(NULL_SPREAD)) if ORD in left.columns else F.lit(0).cast("long")
-    lk = F.struct(F.col(left_on).isNull().alias("n"), F.coalesce(F.col(left_on), salt.cast("long")).alias("v"))
-    rk = F.struct(F.lit(False).alias("n"), F.col(right_on).cast("long").alias("v"))
-    joined = left.withColumn("__lkey", lk).join(right.withColumn("__rkey2", rk), F.col("__lkey") == F.col("__rkey2"), "left")
-    return joined.drop("__lkey", "__rkey2")
+    salt = F.pmod(F.col(ORD), F.lit(NULL_SPREAD)) if ORD in left.columns else F.lit(0)
+    keyed = left.withColumn("__lkey", F.coalesce(F.col(left_on), salt.cast("long")))
+    cond = (F.col("__lkey") == F.col(right_on)) & F.col(left_on).isNotNull()
+    return keyed.join(right, cond, "left").drop("__lkey")
 
 
 def lookup_join(
