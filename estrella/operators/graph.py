@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, member: str, item: str, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, member: str, item: str) -> DataFrame:
     """``(member, component)``: component is the smallest member id reachable
     through shared items.  ``edges`` holds ``(member, item)`` pairs, non-null."""
     e = edges.select(F.col(member).alias("m"), F.col(item).alias("i")).distinct().checkpoint()
     labels = e.select("m").distinct().select("m", F.col("m").alias("lab")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         item_lab = e.join(labels, "m").groupBy("i").agg(F.min("lab").alias("ilab"))
         member_lab = e.join(item_lab, "i").groupBy("m").agg(F.min("ilab").alias("lab"))
         hop = member_lab.select(F.col("m").alias("hm"), F.col("lab").alias("hlab"))
