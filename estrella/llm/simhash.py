@@ -39,9 +39,10 @@ from estrella.operators.graph import connected_components
 
 SHINGLE = 3
 MAX_BITS = 3
-SHARD_POINTS = 1 << 14
-"""Points that a shard should hold."""
-BLOCK_POINTS = 1 << 15
+SHARD_POINTS = 1 << 16
+"""Points that a shard should hold.  Every level of the tree copies the points
+near its boundary, so shards are as large as one task can compare."""
+BLOCK_POINTS = 1 << 17
 """Points above which a shard is compared in blocks."""
 MAX_SHARDS = 4096
 SAMPLE_PER_SHARD = 64
