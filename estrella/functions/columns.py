@@ -33,15 +33,6 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
-def select_required(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Project ``cols``; a missing column is an error naming it."""
-    cols = list(cols)
-    missing = [c for c in cols if c not in df.columns]
-    if missing:
-        raise KeyError(f"missing columns {missing}; have {df.columns}")
-    return df.select(*cols)
-
-
 def existing(df: DataFrame, cols: Iterable[str]) -> list[str]:
     """The names in ``cols`` that are columns of ``df``, in ``cols`` order."""
     have = set(df.columns)
@@ -53,11 +44,6 @@ def select_existing(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.select(*existing(df, cols))
 
 
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Remove columns; absent names are ignored."""
-    return df.drop(*cols)
-
-
 def keys_first(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Move ``keys`` (those present) to the front; the rest keep their order."""
     keys = existing(df, keys)

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Order times are text in exactly this layout.
-STRICT_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+STRICT_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c) -> Column:
@@ -26,21 +26,6 @@ def strict_timestamp(c) -> Column:
     return F.when(c.rlike(STRICT_TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def lenient_timestamp(c) -> Column:
-    """Parse text to ``timestamp_ntz``; unreadable input gives null."""
-    return _col(c).try_cast("timestamp_ntz")
-
-
-def timestamp_to_date(c) -> Column:
-    """Drop the time of day."""
-    return _col(c).cast("date")
-
-
-def date_to_iso(c) -> Column:
-    """Render a date as ``yyyy-MM-dd`` text."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
-
-
 def month_start(c) -> Column:
     """First day of the month of a timestamp or date."""
     return F.trunc(_col(c).cast("date"), "month")

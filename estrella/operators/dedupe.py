@@ -47,9 +47,11 @@ def keep_last(df: DataFrame, keys, order: str = ORD, keep_order: bool = True) ->
     return _pick(df, keys, order, F.max, keep_order)
 
 
-def distinct_values(df: DataFrame, col: str, order: str = ORD) -> DataFrame:
-    """Distinct non-null values of ``col`` with the ordinal of their first row."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.min(order).alias(order))
+def last_values(df: DataFrame, key: str, order: str = ORD) -> DataFrame:
+    """Like :func:`keep_last` where ``order`` is unique.  Each column is an
+    aggregate of its own, so the scan reads only the columns that are used."""
+    payload = [c for c in df.columns if c not in (key, order)]
+    return df.groupBy(key).agg(*[F.max_by(c, order).alias(c) for c in payload], F.max(order).alias(order))
 
 
 def distinct_rows(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:

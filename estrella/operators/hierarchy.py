@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, max_steps: int = 10_000) -> DataFrame:
+
+def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str) -> DataFrame:
     """Root, depth, name path and a broken flag for every node.
 
     ``nodes`` has one row per id.  Each node follows ``parent_col`` upward
@@ -38,7 +39,7 @@ def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str
         F.lit(0).alias("depth"),
     )
     done_parts = []
-    for _ in range(max_steps):
+    while True:
         ended_root = walk.where(F.col("next").isNull()).select(
             "node", "top", "names", "depth", F.lit(False).alias("broken")
         )
@@ -74,7 +75,7 @@ def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str
     )
 
 
-def ancestor_pairs(nodes: DataFrame, id_col: str, parent_col: str, max_steps: int = 10_000) -> DataFrame:
+def ancestor_pairs(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """``(node, ancestor)`` for every node and each existing ancestor,
     the node itself included; a walk stops at a null or missing parent or a
     repeat.  Used to roll measures up a hierarchy with one join."""
@@ -86,7 +87,7 @@ def ancestor_pairs(nodes: DataFrame, id_col: str, parent_col: str, max_steps: in
         F.array(F.col(id_col)).alias("seen"),
     )
     parts = [walk.select("node", "ancestor")]
-    for _ in range(max_steps):
+    while True:
         going = walk.where(F.col("next").isNotNull() & ~F.array_contains("seen", F.col("next")))
         walk = going.join(parents, F.col("next") == F.col("__pid"), "inner").select(
             "node",

@@ -21,7 +21,7 @@ def merge_dimension(existing: DataFrame, load: DataFrame, spec: DimensionSpec) -
     """``existing`` plus the ids of ``load`` (with ``_ord``) it lacks."""
     top = existing.agg(F.max(spec.key_col)).first()[0] or 0
     known = existing.select(F.col(spec.natural_col).alias("__known"))
-    first = keep_first(load.where(F.col(spec.id_col).isNotNull()), spec.id_col)
+    first = keep_first(load, spec.id_col)
     fresh = first.join(known, F.col(spec.id_col) == F.col("__known"), "left_anti")
     added = build_dimension(fresh, spec)
     added = added.withColumn(spec.key_col, F.col(spec.key_col) + F.lit(top))

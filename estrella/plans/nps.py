@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from estrella.functions.values import seconds_between
 from estrella.plans.orders import current_orders, first_names, raw
 from estrella.plans.sessions import distinct_sessions
+from estrella.session import fresh_dir
 from estrella.sources.tables import ORD
 
 
@@ -139,8 +140,9 @@ FEATURES = ["orders", "revenue", "sessions", "avg_session_minutes", "responses",
 
 def detractor_features(nps: DataFrame, orders: DataFrame, web_session: DataFrame, shopper: DataFrame) -> DataFrame:
     """One row per surveyed customer: behaviour features and the label
-    (latest valid answer 0-6).  Earlier answers enter only as their mean, so
-    the label's own score is never a feature."""
+    (latest valid answer 0-6).  Only orders and sessions up to that answer
+    count, and earlier answers enter as their mean, so nothing that follows
+    the label is a feature."""
     r = valid_responses(nps).where(F.col("customer_id").isNotNull())
     latest = r.groupBy("customer_id").agg(
         F.max(F.struct("responded_at", "nps_id", "score")).alias("l"),
@@ -149,16 +151,23 @@ def detractor_features(nps: DataFrame, orders: DataFrame, web_session: DataFrame
     )
     latest = latest.select(
         "customer_id",
+        F.col("l.responded_at").alias("answered_at"),
         (F.col("l.score") <= 6).cast("double").alias("label"),
         F.col("responses").cast("double").alias("responses"),
         F.when(F.col("responses") > 1, (F.col("score_sum") - F.col("l.score")) / (F.col("responses") - 1))
         .otherwise(F.lit(-1.0))
         .alias("mean_earlier_score"),
     )
-    spend = current_orders(orders).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    answers = latest.select(F.col("customer_id").alias("__who"), "answered_at")
+
+    def before_answer(events: DataFrame, at: str) -> DataFrame:
+        own = (F.col("customer_id") == F.col("__who")) & (F.col(at) <= F.col("answered_at"))
+        return events.join(answers, own).groupBy("customer_id")
+
+    spend = before_answer(current_orders(orders), "order_at").agg(
         F.count(F.lit(1)).cast("double").alias("orders"), F.sum("total_amount").alias("revenue")
     )
-    visits = distinct_sessions(web_session).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    visits = before_answer(distinct_sessions(web_session), "started_at").agg(
         F.count(F.lit(1)).cast("double").alias("sessions"),
         F.avg(
             F.when(F.col("ended_at") >= F.col("started_at"), seconds_between("started_at", "ended_at") / 60.0)
@@ -185,7 +194,12 @@ def nps_detractor_classifier_of(
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    spark = nps.sparkSession
     data = detractor_features(nps, orders, web_session, shopper).fillna("unknown", subset=["segment"])
+    # Stored once: every step of the fit reads the features again.
+    path = fresh_dir(spark, "detractor-features")
+    data.write.parquet(path)
+    data = spark.read.parquet(path)
     stages = [
         StringIndexer(inputCol="segment", outputCol="segment_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["segment_ix"], outputCols=["segment_vec"]),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrella.functions.values import cents_sum, month_start, strict_timestamp
-from estrella.operators.dedupe import keep_first, keep_last
+from estrella.operators.dedupe import keep_first, keep_last, last_values
 from estrella.operators.graph import connected_components
 from estrella.session import fresh_dir
 from estrella.sources.layers import read_layer_table, write_table
@@ -50,7 +50,7 @@ def raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 def current_orders(orders: DataFrame) -> DataFrame:
     """Last row per order id in file order, plus ``order_at`` (strict order
     time, null when missing or unreadable)."""
-    cur = keep_last(orders, "order_id").where(F.col("order_id").isNotNull())
+    cur = last_values(orders.where(F.col("order_id").isNotNull()), "order_id")
     return cur.withColumn("order_at", strict_timestamp("created_at"))
 
 

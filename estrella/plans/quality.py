@@ -103,7 +103,7 @@ def _profile_sql(name: str) -> str:
 FROM {name}"""
 
 
-RAW_KEY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(n) for n in RAW_TABLES if n != "shipment")
+RAW_KEY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(n) for n in RAW_TABLES)
 
 
 def relation_check(child: DataFrame, col: str, parent: DataFrame, parent_id: str, relation: str) -> DataFrame:
@@ -186,7 +186,8 @@ def fact_key_coverage_of(facts: dict[str, DataFrame]) -> DataFrame:
 
 def fact_key_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How many fact rows found their dimension key, per fact and key."""
-    plans = warehouse_plans(staging_plans(read_tables(spark, raw_dir), spark))
+    tables = read_tables(spark, raw_dir)
+    plans = warehouse_plans(staging_plans(tables, spark), tables)
     return fact_key_coverage_of({f.name: plans[f.name] for f in FACTS})
 
 

@@ -8,7 +8,7 @@ all sessions with all orders of a customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrella.functions.values import cents_sum, normalised_label, seconds_between, source_group
@@ -19,6 +19,7 @@ from estrella.sources.tables import ORD
 
 DAY_US = 86_400 * 1_000_000
 WEEK_US = 7 * DAY_US
+SHARE = "decimal(28,15)"
 
 
 def distinct_sessions(web_session: DataFrame) -> DataFrame:
@@ -76,12 +77,13 @@ def session_conversion_of(web_session: DataFrame, orders: DataFrame) -> DataFram
         event_micros("order_at").alias("t"), F.lit(0).alias("is_session"),
     )
     rows = place(sess, "t", DAY_US).unionByName(spread(ords, "t", DAY_US, -1))
-    w = Window.partitionBy("customer_id", "__bucket").orderBy("t").rangeBetween(0, DAY_US)
-    rows = rows.withColumn("__orders_ahead", F.sum(1 - F.col("is_session")).over(w))
+    # Backwards in time, the smallest order time so far is the next order.
+    w = Window.partitionBy("customer_id", "__bucket").orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("__next_order", F.min(F.when(F.col("is_session") == 0, F.col("t"))).over(w))
     per = rows.where(F.col("is_session") == 1)
     agg = per.groupBy("session_date").agg(
         F.count(F.lit(1)).alias("identified_sessions"),
-        F.sum((F.col("__orders_ahead") > 0).cast("long")).alias("converted"),
+        F.count(F.when(F.col("__next_order") - F.col("t") <= DAY_US, True)).alias("converted"),
     )
     return agg.withColumn("conversion_rate", F.col("converted") / F.col("identified_sessions"))
 
@@ -138,10 +140,13 @@ def last_touch_attribution_of(web_session: DataFrame, orders: DataFrame) -> Data
         "customer_id", "__bucket", "t", F.lit(None).cast(s_rows.schema["touch"].dataType).alias("touch"),
         "order_id", "total_amount",
     )
-    w = Window.partitionBy("customer_id", "__bucket").orderBy("t").rangeBetween(-WEEK_US, 0)
+    w = Window.partitionBy("customer_id", "__bucket").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
     rows = s_rows.unionByName(o_rows).withColumn("__last", F.max("touch").over(w))
     per = rows.where(F.col("order_id").isNotNull()).select(
-        F.coalesce(F.col("__last.source_group"), F.lit("none")).alias("source_group"), "total_amount"
+        F.coalesce(
+            F.when(F.col("t") - F.col("__last.st") <= WEEK_US, F.col("__last.source_group")), F.lit("none")
+        ).alias("source_group"),
+        "total_amount",
     )
     return per.groupBy("source_group").agg(
         F.count(F.lit(1)).alias("orders"), cents_sum("total_amount").alias("revenue")
@@ -173,47 +178,53 @@ FROM t GROUP BY 1
 def linear_attribution_of(web_session: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order's credit split equally over its fitting sessions.
 
-    Two range windows, no session-order pairs: first each order counts the
-    sessions of its customer in ``[t - 7 days, t]`` (``k``); then each
-    session sums ``1/k`` and ``amount/k`` over the orders in
-    ``[s, s + 7 days]``.  Orders with ``k = 0`` are credited to ``none``.
+    Two running sums per customer and time bucket, no session-order pairs.  A
+    session counts from its start until seven days later, so the running count
+    at an order is its number ``k`` of fitting sessions.  An order's ``1/k`` and
+    ``amount/k`` count from seven days before it until its time, so the running
+    sums at a session are its credit.  Shares are decimals: what enters a sum
+    leaves it without a rest.  Orders with ``k = 0`` are credited to ``none``.
     """
     sess, ords = _order_session_rows(web_session, orders)
-    s_rows = spread(sess, "t", WEEK_US, +1).select(
-        "customer_id", "__bucket", "t", F.lit(1).alias("is_session"),
+    running = Window.partitionBy("customer_id", "__bucket").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+
+    def enter_and_leave(start, end, sign_of: list[str]) -> Column:
+        """Two events: the values in ``sign_of`` at ``start``, their negatives just after ``end``."""
+        return F.explode(F.array(
+            F.struct(start.alias("t"), *[F.col(c).alias(c) for c in sign_of]),
+            F.struct((end + 1).alias("t"), *[(-F.col(c)).alias(c) for c in sign_of]),
+        ))
+
+    s_rows = spread(sess, "t", WEEK_US, +1).withColumn("__k", F.lit(1)).select(
+        "customer_id", "__bucket", enter_and_leave(F.col("t"), F.col("t") + WEEK_US, ["__k"]).alias("e"),
         F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("double").alias("total_amount"),
-    )
+    ).select("customer_id", "__bucket", "e.*", "order_id", "total_amount")
     o_rows = place(ords, "t", WEEK_US).select(
-        "customer_id", "__bucket", "t", F.lit(0).alias("is_session"), "order_id", "total_amount"
+        "customer_id", "__bucket", "t", F.lit(0).alias("__k"), "order_id", "total_amount"
     )
-    back = Window.partitionBy("customer_id", "__bucket").orderBy("t").rangeBetween(-WEEK_US, 0)
-    counted = s_rows.unionByName(o_rows).withColumn("__k", F.sum("is_session").over(back))
-    orders_k = counted.where(F.col("is_session") == 0).select("customer_id", "t", "order_id", "total_amount", "__k")
+    counted = s_rows.unionByName(o_rows).withColumn("__k", F.sum("__k").over(running))
+    orders_k = counted.where(F.col("order_id").isNotNull()).select("customer_id", "t", "total_amount", "__k")
 
     none = orders_k.where(F.col("__k") == 0).agg(
         F.count(F.lit(1)).cast("double").alias("orders"), F.sum("total_amount").alias("revenue")
     ).select(F.lit("none").alias("source_group"), "orders", "revenue")
 
-    fitted = orders_k.where(F.col("__k") > 0)
-    o2 = spread(fitted, "t", WEEK_US, -1).select(
-        "customer_id", "__bucket", "t", F.lit(0).alias("is_session"),
-        (F.lit(1.0) / F.col("__k")).alias("__share"),
-        (F.col("total_amount") / F.col("__k")).alias("__amount"),
-        F.lit(None).cast("string").alias("source_group"),
-    )
+    shares = ["__share", "__amount"]
+    o2 = spread(orders_k.where(F.col("__k") > 0), "t", WEEK_US, -1).select(
+        "customer_id", "__bucket", "t",
+        (F.lit(1.0) / F.col("__k")).cast(SHARE).alias("__share"),
+        (F.coalesce("total_amount", F.lit(0.0)) / F.col("__k")).cast(SHARE).alias("__amount"),
+    ).select(
+        "customer_id", "__bucket", enter_and_leave(F.col("t") - WEEK_US, F.col("t"), shares).alias("e"),
+        F.lit(None).cast("string").alias("source_group"), F.lit(0).alias("is_session"),
+    ).select("customer_id", "__bucket", "e.*", "source_group", "is_session")
     s2 = place(sess, "t", WEEK_US).select(
-        "customer_id", "__bucket", "t", F.lit(1).alias("is_session"),
-        F.lit(None).cast("double").alias("__share"), F.lit(None).cast("double").alias("__amount"), "source_group",
-    )
-    ahead = Window.partitionBy("customer_id", "__bucket").orderBy("t").rangeBetween(0, WEEK_US)
-    credited = o2.unionByName(s2).select(
-        "is_session", "source_group",
-        F.sum("__share").over(ahead).alias("__orders"),
-        F.sum("__amount").over(ahead).alias("__revenue"),
+        "customer_id", "__bucket", "t", *[F.lit(0).cast(SHARE).alias(c) for c in shares], "source_group",
+        F.lit(1).alias("is_session"),
     )
+    credited = o2.unionByName(s2).select("is_session", "source_group", *[F.sum(c).over(running).alias(c) for c in shares])
     per_source = credited.where(F.col("is_session") == 1).groupBy("source_group").agg(
-        F.sum(F.coalesce(F.col("__orders"), F.lit(0.0))).alias("orders"),
-        F.sum(F.coalesce(F.col("__revenue"), F.lit(0.0))).alias("revenue"),
+        F.sum("__share").cast("double").alias("orders"), F.sum("__amount").cast("double").alias("revenue")
     )
     total = per_source.unionByName(none).groupBy("source_group").agg(
         F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")

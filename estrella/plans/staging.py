@@ -278,10 +278,13 @@ def build_staging(spark: SparkSession, raw_dir: str, staging_dir: str, fmt: str
         driver = STAGING_DRIVERS[name]
         if raw.get(driver) is None:
             return AuditRow(name, SKIPPED, None), None
-        plan = _BUILDERS[name](raw, staged)
         if is_empty(raw[driver]):
-            # Nothing to write, but later tables still see an empty lookup.
-            return AuditRow(name, SKIPPED, None), plan
+            # Nothing to write, but later tables still see an empty lookup if it can be planned.
+            try:
+                return AuditRow(name, SKIPPED, None), _BUILDERS[name](raw, staged)
+            except MissingTableError:
+                return AuditRow(name, SKIPPED, None), None
+        plan = _BUILDERS[name](raw, staged)
         rows = write_table(plan, f"{staging_dir.rstrip('/')}/{name}")
         return AuditRow(name, WRITTEN, rows), read_layer_table(spark, staging_dir, name)
 

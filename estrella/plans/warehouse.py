@@ -25,7 +25,7 @@ from estrella.functions.values import required_key, strict_timestamp
 from estrella.operators.dedupe import keep_first, keep_last
 from estrella.operators.joins import left_id_join
 from estrella.operators.keys import first_appearance_keys, number_by_order, resolve_key, sorted_sequence_keys
-from estrella.plans.staging import STAGING_SQL_CTES, STAGING_TABLES, LazyTables, staging_plans
+from estrella.plans.staging import STAGING_DRIVERS, STAGING_SQL_CTES, STAGING_TABLES, LazyTables, staging_plans
 from estrella.sources.layers import (
     SKIPPED,
     WRITTEN,
@@ -36,7 +36,7 @@ from estrella.sources.layers import (
     run_concurrently,
     write_table,
 )
-from estrella.sources.tables import ORD, read_tables
+from estrella.sources.tables import ORD, read_table, read_tables
 
 
 @dataclass(frozen=True)
@@ -268,24 +268,27 @@ WAREHOUSE_TABLES = tuple([d.name for d in DIMENSIONS] + ["dim_date"] + [f.name f
 class _KeyMaps:
     """Key maps of the dimensions of one set of plans, built on use."""
 
-    def __init__(self, dims: LazyTables, staged):
-        self._dims = dims
-        self._staged = staged
+    def __init__(self, staged, raw: dict[str, DataFrame] | None):
+        self._staged, self._raw = staged, raw
 
     def get(self, dim_name: str) -> DataFrame | None:
+        """Keys follow first appearance, so the id column alone gives them."""
         spec = DIMENSION_BY_NAME[dim_name]
-        src = self._staged.get(spec.source)
-        dim = self._dims.get(dim_name)
-        if src is None or dim is None or spec.id_col not in src.columns:
+        src = self._staged.get(spec.source) if self._raw is None else self._raw.get(STAGING_DRIVERS[spec.source])
+        if src is None or spec.id_col not in src.columns:
             return None
-        return key_map(dim, spec)
+        return first_appearance_keys(src, spec.id_col, spec.key_col)
 
 
-def warehouse_plans(staged) -> LazyTables:
-    """Warehouse tables (and ``order_bridge``) as lazy plans, built on use."""
+def warehouse_plans(staged, raw: dict[str, DataFrame] | None = None) -> LazyTables:
+    """Warehouse tables (and ``order_bridge``) as lazy plans, built on use.
+
+    With ``raw``, dimension keys are taken from the ids of the raw tables
+    instead of the wider staged ones.
+    """
 
     def build(name: str, out: LazyTables) -> DataFrame | None:
-        maps = _KeyMaps(out, staged)
+        maps = _KeyMaps(staged, raw)
         if name in DIMENSION_BY_NAME:
             spec = DIMENSION_BY_NAME[name]
             src = staged.get(spec.source)
@@ -306,8 +309,8 @@ def warehouse_plans(staged) -> LazyTables:
 
 def warehouse_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One warehouse table computed from the raw tables in ``raw_dir``."""
-    staged = staging_plans(read_tables(spark, raw_dir), spark)
-    return warehouse_plans(staged)[name]
+    raw = read_tables(spark, raw_dir)
+    return warehouse_plans(staging_plans(raw, spark), raw)[name]
 
 
 def build_warehouse(
@@ -393,7 +396,9 @@ def dim_address(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Calendar days on which orders were placed, keyed in date order."""
-    return warehouse_table(spark, raw_dir, "dim_date")
+    orders = read_table(spark, raw_dir, "sales_order", ordered=False)
+    days = None if orders is None else build_date_dimension(orders)
+    return spark.createDataFrame([], "date_key BIGINT, date DATE") if days is None else days
 
 
 def order_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:

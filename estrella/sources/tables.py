@@ -103,7 +103,7 @@ def table_paths(base_dir: str, name: str, fmt: str = "parquet", dataset_first: b
     return paths[::-1] if dataset_first else paths
 
 
-def _is_missing(err: AnalysisException) -> bool:
+def is_missing(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None)
     cond = cond() if callable(cond) else None
     if cond is None:
@@ -154,6 +154,7 @@ CSV_OPTIONS = {
     "emptyValue": EMPTY_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
     "mode": "FAILFAST",
 }
 
@@ -207,11 +208,21 @@ def _typed_from_text(df: DataFrame, schema: str, table: str) -> DataFrame:
             bad = c.isNotNull() & (d.isNull() | (d != F.floor(d)))
             c = F.when(bad, F.raise_error(F.lit(f"{table}.{f.name}: not an integer"))).otherwise(d).cast(f.dataType)
         elif f.dataType.simpleString() != "string":
-            c = c.try_cast(f.dataType)
+            value = c.try_cast(f.dataType)
+            bad = c.isNotNull() & value.isNull()
+            c = F.when(bad, F.raise_error(F.concat(F.lit(f"{table}.{f.name}: unreadable value "), c))).otherwise(value)
         cols.append(c.alias(f.name))
     return df.select(*cols, *[x for x in df.columns if x == ORD])
 
 
+def _declared_types(df: DataFrame, schema: str) -> DataFrame:
+    """Cast the columns whose type differs from the declared one."""
+    declared = {f.name: f.dataType for f in StructType.fromDDL(schema).fields}
+    cast = {f.name: F.col(f"`{f.name}`").cast(declared[f.name]) for f in df.schema.fields
+            if f.name in declared and f.dataType != declared[f.name]}
+    return df.withColumns(cast) if cast else df
+
+
 def read_table(
     spark: SparkSession,
     base_dir: str,
@@ -223,25 +234,24 @@ def read_table(
 ) -> DataFrame | None:
     """Read table ``name`` from ``base_dir``; ``None`` when it does not exist.
 
-    ``schema`` declares the columns (bound by name for Parquet); when it is
+    ``schema`` declares column types (bound by name for Parquet); when it is
     omitted the raw schema of the retail model is used if ``name`` is one of
-    its tables, else the file's own schema.  With ``ordered`` the result
+    its tables, else the file's own schema.  Parquet columns that are not
+    declared are kept, and declared ones that the file lacks stay absent.  With ``ordered`` the result
     carries the file-order column ``_ord``.
     """
     if schema is None:
         schema = RAW_SCHEMAS.get(name)
-    last_err = None
     for path in table_paths(base_dir, name, fmt, dataset_first):
         try:
             reader = spark.read.format(fmt)
             if fmt == "csv":
                 reader = reader.options(**CSV_OPTIONS)
-            elif schema is not None:
-                reader = reader.schema(schema)
             df = reader.load(path)
         except AnalysisException as err:
-            if _is_missing(err):
-                last_err = err
+            if schema is not None and "UNABLE_TO_INFER_SCHEMA" in str(err):  # a table without files yet
+                return spark.createDataFrame([], f"{schema}, {ORD} BIGINT" if ordered else schema)
+            if is_missing(err):
                 continue
             raise
         if fmt == "csv":
@@ -250,8 +260,7 @@ def read_table(
             return _typed_from_text(df, schema, name) if schema is not None else df
         if ordered:
             df = with_file_order(df)
-        return df
-    del last_err
+        return df if schema is None else _declared_types(df, schema)
     return None
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estrella.functions.values import money, normalised_label, seconds_between, strict_timestamp
 from estrella.operators.timejoin import event_instant, hour_start, micros_to_ntz
@@ -104,7 +105,7 @@ def run_hourly_sessions(spark: SparkSession, source: str, out: str, checkpoint:
     counts = _hour_counts(sessions, hour_start("started_at"))
     sink = UpsertLog(out, ["hour_start"])
     _drain(counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
-    return sink.read(spark)
+    return sink.read(spark, counts.schema)
 
 
 def streaming_hourly_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -172,7 +173,7 @@ def run_payment_status(spark: SparkSession, source: str, out: str, checkpoint: s
     )
     sink = UpsertLog(out, ["order_id"])
     _drain(shaped.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
-    return sink.read(spark)
+    return sink.read(spark, shaped.schema)
 
 
 def streaming_payment_status(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -203,7 +204,7 @@ def run_nps_by_channel(
 
     sink = UpsertLog(out, ["channel_id"], shape)
     _drain(counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
-    return sink.read(spark)
+    return sink.read(spark, counts.schema)
 
 
 def streaming_nps_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -254,13 +255,10 @@ class _DailyRevenueSink:
     def __call__(self, histories: DataFrame, epoch_id: int) -> None:
         spark = histories.sparkSession
         batch = version_deltas(histories).withColumn("order_month", F.trunc("order_date", "month"))
-        # One file per month and batch: the recompute reads only touched months.
-        (
-            batch.repartition("order_month")
-            .write.mode("overwrite")
-            .partitionBy("order_month")
-            .parquet(f"{self.deltas}/batch_epoch={epoch_id}")
-        )
+        # The recompute reads only touched months; a month is written by a task for each day.
+        path = f"{self.deltas}/batch_epoch={epoch_id}"
+        batch.repartition("order_date").write.mode("overwrite").partitionBy("order_month").parquet(path)
+        batch = spark.read.schema(batch.schema).parquet(path)  # the stateful step runs once
         months = [r.order_month for r in batch.select("order_month").distinct().collect()]
         if not months:
             return
@@ -281,9 +279,8 @@ class _DailyRevenueSink:
         self.daily(per_day, epoch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        daily = self.daily.read(spark)
-        if daily is None:
-            return spark.createDataFrame([], "order_date DATE, orders BIGINT, revenue DECIMAL(18,2), customers BIGINT")
+        days = T.StructType.fromDDL("order_date DATE, orders BIGINT, revenue DECIMAL(18,2), customers BIGINT")
+        daily = self.daily.read(spark, days)
         return daily.where(F.col("orders") > 0).select("order_date", "orders", "revenue", "customers")
 
 

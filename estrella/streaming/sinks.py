@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Partition column of the log (folders starting with "_" are hidden from Spark).
 EPOCH = "batch_epoch"
@@ -31,13 +32,15 @@ class UpsertLog:
         rows = self.transform(batch) if self.transform else batch
         rows.write.mode("overwrite").format("parquet").save(f"{self.path}/{EPOCH}={epoch_id}")
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """Latest row per key over all epochs; ``None`` before any batch."""
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Latest row per key over all epochs.  Before any batch the table is
+        empty; ``schema`` is that of the micro-batches."""
         try:
             log = spark.read.parquet(self.path)
         except Exception as err:  # no epoch written yet
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
+                empty = spark.createDataFrame([], schema)
+                return self.transform(empty) if self.transform else empty
             raise
         cols = [c for c in log.columns if c != EPOCH]
         others = [c for c in cols if c not in self.keys]

@@ -7,12 +7,11 @@ scan exposes as ``_metadata.file_path`` and ``_metadata.row_index``.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estrella.sources.tables import RAW_SCHEMAS
+from estrella.sources.tables import RAW_SCHEMAS, is_missing, table_paths
 
 ARRIVAL = "_arrival"
 
@@ -25,18 +24,27 @@ def arriving(
 ) -> DataFrame:
     """Stream table ``name`` from ``location``.
 
-    ``location`` is either a folder of arriving files of that table, or a
-    folder holding the single file ``<name>.parquet``.  Rows carry
+    ``location`` holds the table as ``<name>.parquet`` or ``<name>`` (a file
+    or a folder of arriving files), or is itself the folder in which the
+    table's files arrive.  Spark resolves it, so any storage will do.  Rows carry
     ``_arrival``, a struct (file path, row index) that orders rows within a
     batch.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    single = os.path.join(location.replace("file:", ""), f"{name}.parquet")
-    if os.path.isfile(single):
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
-    df = reader.load(location)
+    df = reader.load(_table_location(spark, location, name))
     return df.withColumn(
         ARRIVAL, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     )
+
+
+def _table_location(spark: SparkSession, location: str, name: str) -> str:
+    for path in table_paths(location, name):
+        try:
+            spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+            return path
+        except AnalysisException as err:
+            if not is_missing(err):
+                raise
+    return location

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from estrella.functions.columns import without_ord
 from estrella.plans import jobs
 from estrella.plans.staging import STAGING_TABLES, build_staging, staging_plans
+from estrella.plans import warehouse
 from estrella.plans.warehouse import WAREHOUSE_TABLES, build_warehouse, warehouse_plans
 from estrella.sources.layers import read_layer_table
 from estrella.sources.tables import read_tables
@@ -23,11 +24,8 @@ def _audit(df):
 def test_staging_and_warehouse_jobs_write_what_the_plans_compute(spark, small_dir, workdir):
     st = _audit(build_staging(spark, small_dir, f"{workdir}/staging"))
     assert set(st) == set(STAGING_TABLES)
-    assert st["stg_shipment"] == ("skipped", None)
     plans = staging_plans(read_tables(spark, small_dir), spark)
     for name in STAGING_TABLES:
-        if name == "stg_shipment":
-            continue
         written = read_layer_table(spark, f"{workdir}/staging", name)
         assert st[name] == ("written", written.count())
         assert "_ord" in written.columns
@@ -35,11 +33,8 @@ def test_staging_and_warehouse_jobs_write_what_the_plans_compute(spark, small_di
 
     wh = _audit(build_warehouse(spark, f"{workdir}/staging", f"{workdir}/warehouse"))
     assert set(wh) == set(WAREHOUSE_TABLES)
-    assert wh["fact_shipments"] == ("skipped", None)
     lazy = warehouse_plans(plans)
     for name in WAREHOUSE_TABLES:
-        if name == "fact_shipments":
-            continue
         written = read_layer_table(spark, f"{workdir}/warehouse", name)
         assert "_ord" not in written.columns
         assert wh[name] == ("written", written.count())
@@ -87,10 +82,7 @@ def test_refresh_is_repeatable_and_keeps_skipped_outputs(spark, small_dir, workd
 
 def test_csv_export_reads_back_unchanged(spark, small_dir, workdir):
     audit = _audit(jobs.export_warehouse_csv(spark, small_dir, workdir))
-    assert audit["fact_shipments"] == ("skipped", None)
     for name in WAREHOUSE_TABLES:
-        if name == "fact_shipments":
-            continue
         table = read_layer_table(spark, f"{workdir}/warehouse", name)
         back = jobs.read_csv_export(spark, f"{workdir}/csv/{name}", table.schema)
         assert audit[name] == ("written", table.count())
@@ -172,3 +164,17 @@ def test_csv_export_keeps_tricky_text(spark, workdir):
     text = "".join(open(os.path.join(f"{workdir}/t", p), encoding="utf-8").read()
                    for p in sorted(os.listdir(f"{workdir}/t")) if p.startswith("part-"))
     assert "2024-01-02 03:04:05.12" in text and "2024-01-02 03:04:05," in text and '""' in text
+
+
+def test_an_empty_driving_table_is_skipped_before_its_lookups_are_asked_for(spark, workdir):
+    empty = spark.createDataFrame([], "order_item_id long, order_id long, product_id long, quantity long, unit_price double")
+    empty.write.parquet(f"{workdir}/raw/sales_order_item")
+    assert set(_audit(build_staging(spark, f"{workdir}/raw", f"{workdir}/staging")).values()) == {("skipped", None)}
+
+
+def test_dates_come_from_the_first_date_column_that_exists(spark, workdir):
+    # Made-up times; the second ends in a line break.
+    rows = [(1, "2024-03-02 10:00:00", "x"), (2, "2024-03-05 10:00:00\n", "y")]
+    spark.createDataFrame(rows, "order_id long, order_date string, note string").write.parquet(f"{workdir}/sales_order")
+    assert [(r.date_key, str(r.date)) for r in warehouse.dim_date(spark, workdir).collect()] == [(1, "2024-03-02")]
+    assert "note" in read_tables(spark, workdir)["sales_order"].columns
