@@ -82,7 +82,7 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
 @F.arrow_udf(T.StringType())
 def fingerprint(text: pa.Array) -> pa.Array:
     """The anchor hashes of each text in order, as hexadecimal digits."""
-    return pa.array([anchors(t or "")[1].astype(">u4").tobytes().hex() for t in text.to_pylist()], pa.string())
+    return pa.array([anchors(t.as_py() or "")[1].astype(">u4").tobytes().hex() for t in text], pa.string())
 
 
 @F.arrow_udf(T.DoubleType())
@@ -92,7 +92,7 @@ def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     Repeated anchors count as often as both have them.  Two empty
     fingerprints are alike, an empty one is unlike any other.
     """
-    return pa.array([_alike(a or "", b or "") for a, b in zip(one.to_pylist(), other.to_pylist())], pa.float64())
+    return pa.array([_alike(a.as_py() or "", b.as_py() or "") for a, b in zip(one, other)], pa.float64())
 
 
 def _alike(one: str, other: str) -> float:
