@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from estrella.plans import nps, orders, payments, products, quality, sessions
+from estrella.plans import customers, deliveries, nps, orders, payments, products, quality, sessions
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 
@@ -37,6 +37,10 @@ CASES = [
     (nps.nps_by_channel, nps.NPS_BY_CHANNEL_SQL),
     (nps.nps_monthly_trend, nps.NPS_MONTHLY_TREND_SQL),
     (nps.nps_vs_spend, nps.NPS_VS_SPEND_SQL),
+    (deliveries.delivery_time_by_province, deliveries.DELIVERY_TIME_BY_PROVINCE_SQL),
+    (deliveries.order_lifecycle, deliveries.ORDER_LIFECYCLE_SQL),
+    (customers.customer_360, customers.CUSTOMER_360_SQL),
+    (customers.product_recommendations, customers.PRODUCT_RECOMMENDATIONS_SQL),
     (quality.raw_key_profile, quality.RAW_KEY_PROFILE_SQL),
     (quality.referential_integrity_report, quality.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (quality.order_date_gaps, quality.ORDER_DATE_GAPS_SQL),
