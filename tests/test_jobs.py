@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from estrella.functions.columns import without_ord
@@ -12,7 +13,7 @@ from estrella.plans import jobs
 from estrella.plans.staging import STAGING_TABLES, build_staging, staging_plans
 from estrella.plans import warehouse
 from estrella.plans.warehouse import WAREHOUSE_TABLES, build_warehouse, warehouse_plans
-from estrella.sources.layers import read_layer_table
+from estrella.sources.layers import read_layer_table, read_published
 from estrella.sources.tables import read_tables
 from tests.compare import assert_same_rows
 
@@ -43,18 +44,17 @@ def test_staging_and_warehouse_jobs_write_what_the_plans_compute(spark, small_di
 
 def test_fact_keys_exist_in_their_dimensions(spark, small_dir, workdir):
     jobs.refresh_warehouse(spark, small_dir, workdir)
-    wh = f"{workdir}/warehouse"
     for fact, key, dim in [
         ("fact_sales_order", "customer_key", "dim_customer"),
         ("fact_payments", "store_key", "dim_store"),
         ("fact_sales_order_item", "product_key", "dim_product"),
         ("fact_nps", "channel_key", "dim_channel"),
     ]:
-        f = read_layer_table(spark, wh, fact).where(F.col(key).isNotNull()).select(key)
-        d = read_layer_table(spark, wh, dim).select(key)
+        f = read_published(spark, workdir, "warehouse", fact).where(F.col(key).isNotNull()).select(key)
+        d = read_published(spark, workdir, "warehouse", dim).select(key)
         assert f.join(d, key, "left_anti").count() == 0
     for dim, key in [("dim_customer", "customer_key"), ("dim_date", "date_key")]:
-        d = read_layer_table(spark, wh, dim)
+        d = read_published(spark, workdir, "warehouse", dim)
         n = d.count()
         assert sorted(r[0] for r in d.select(key).collect()) == list(range(1, n + 1))
 
@@ -63,10 +63,10 @@ def test_refresh_is_repeatable_and_keeps_skipped_outputs(spark, small_dir, workd
     first = jobs.refresh_warehouse(spark, small_dir, f"{workdir}/a").collect()
     second = jobs.refresh_warehouse(spark, small_dir, f"{workdir}/a").collect()
     assert len(first) == 25 and sorted(first) == sorted(second)
-    again = read_layer_table(spark, f"{workdir}/a/warehouse", "fact_sales_order")
+    again = read_published(spark, f"{workdir}/a", "warehouse", "fact_sales_order")
     other = jobs.refresh_warehouse(spark, small_dir, f"{workdir}/b")
     assert other.count() == 25
-    assert_same_rows(again, read_layer_table(spark, f"{workdir}/b/warehouse", "fact_sales_order").toPandas())
+    assert_same_rows(again, read_published(spark, f"{workdir}/b", "warehouse", "fact_sales_order").toPandas())
 
     partial = f"{workdir}/raw"
     os.makedirs(partial)
@@ -76,14 +76,36 @@ def test_refresh_is_repeatable_and_keeps_skipped_outputs(spark, small_dir, workd
     audit = {(r.layer, r.table_name): r.status for r in jobs.refresh_warehouse(spark, partial, f"{workdir}/a").collect()}
     assert audit[("staging", "stg_payment")] == "skipped"
     assert audit[("warehouse", "fact_payments")] == "skipped"
-    kept = read_layer_table(spark, f"{workdir}/a/staging", "stg_payment")
+    kept = read_published(spark, f"{workdir}/a", "staging", "stg_payment")
     assert kept is not None and kept.count() > 0
 
 
+def test_a_stopped_run_leaves_the_published_tables(spark, workdir, monkeypatch):
+    channels = "channel_id long, code string, name string"
+    spark.createDataFrame([(1, "a", "A")], channels).write.parquet(f"{workdir}/raw1/sales_channel")
+    spark.createDataFrame([(2, "b", "B")], channels).write.parquet(f"{workdir}/raw2/sales_channel")
+
+    def names():
+        return [read_published(spark, f"{workdir}/out", layer, name).first().name
+                for layer, name in (("staging", "stg_channel"), ("warehouse", "dim_channel"))]
+
+    def stop(*args):
+        build_warehouse(*args)
+        raise RuntimeError("stopped")
+
+    jobs.refresh_warehouse(spark, f"{workdir}/raw1", f"{workdir}/out")
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(jobs, "_build_warehouse", stop)
+        jobs.refresh_warehouse(spark, f"{workdir}/raw2", f"{workdir}/out")
+    assert names() == ["A", "A"]
+    jobs.refresh_warehouse(spark, f"{workdir}/raw2", f"{workdir}/out")
+    assert names() == ["B", "B"]
+
+
 def test_csv_export_reads_back_unchanged(spark, small_dir, workdir):
     audit = _audit(jobs.export_warehouse_csv(spark, small_dir, workdir))
     for name in WAREHOUSE_TABLES:
-        table = read_layer_table(spark, f"{workdir}/warehouse", name)
+        table = read_published(spark, workdir, "warehouse", name)
         back = jobs.read_csv_export(spark, f"{workdir}/csv/{name}", table.schema)
         assert audit[name] == ("written", table.count())
         assert sorted(back.collect()) == sorted(table.collect()), name
@@ -134,8 +156,8 @@ def test_csv_raw_tables_build_the_same_warehouse_as_parquet(spark, small_dir, wo
     assert sorted(from_csv) == sorted(from_parquet)
     for layer, names in (("staging", STAGING_TABLES), ("warehouse", WAREHOUSE_TABLES)):
         for name in names:
-            a = read_layer_table(spark, f"{workdir}/c/{layer}", name)
-            b = read_layer_table(spark, f"{workdir}/p/{layer}", name)
+            a = read_published(spark, f"{workdir}/c", layer, name)
+            b = read_published(spark, f"{workdir}/p", layer, name)
             if a is None or b is None:
                 assert a is None and b is None
                 continue
