@@ -135,12 +135,15 @@ SELECT nps_group, count(*) AS customers, count(sp.n) AS buyers, avg(coalesce(sp.
 FROM g LEFT JOIN sp USING (customer_id) GROUP BY nps_group
 """
 
-FEATURES = ["orders", "revenue", "sessions", "avg_session_minutes", "responses", "mean_earlier_score"]
+FEATURES = ["orders", "revenue", "sessions", "avg_session_minutes", "responses", "mean_earlier_score",
+            "last_delivery_hours", "recent_delivery"]
 
 
-def detractor_features(nps: DataFrame, orders: DataFrame, web_session: DataFrame, shopper: DataFrame) -> DataFrame:
+def detractor_features(
+    nps: DataFrame, orders: DataFrame, web_session: DataFrame, shopper: DataFrame, shipment: DataFrame
+) -> DataFrame:
     """One row per surveyed customer: behaviour features and the label
-    (latest valid answer 0-6).  Only orders and sessions up to that answer
+    (latest valid answer 0-6).  Only orders, sessions and deliveries up to that answer
     count, and earlier answers enter as their mean, so nothing that follows
     the label is a feature."""
     r = valid_responses(nps).where(F.col("customer_id").isNotNull())
@@ -173,33 +176,27 @@ def detractor_features(nps: DataFrame, orders: DataFrame, web_session: DataFrame
             F.when(F.col("ended_at") >= F.col("started_at"), seconds_between("started_at", "ended_at") / 60.0)
         ).alias("avg_session_minutes"),
     )
+    buyers = current_orders(orders).select(F.col("order_id").alias("__order"), "customer_id")
+    parcels = shipment.dropDuplicates(["shipment_id"]).where("delivered_at >= shipped_at")
+    arrived = before_answer(parcels.join(buyers, F.col("order_id") == F.col("__order")), "delivered_at").agg(
+        F.max_by(seconds_between("shipped_at", "delivered_at") / 3600.0, "delivered_at").alias("last_delivery_hours"),
+        F.max((F.col("delivered_at") > F.col("answered_at") - F.expr("interval 30 days")).cast("double")).alias("recent_delivery"),
+    )
     segments = first_names(shopper, "customer_id", "segment", "segment")
     out = latest
-    for extra in (spend, visits, segments):
+    for extra in (spend, visits, arrived, segments):
         out = out.join(extra.withColumnRenamed("customer_id", "__c"), F.col("customer_id") == F.col("__c"), "left")
         out = out.drop("__c")
-    return out.fillna(0.0, subset=[c for c in FEATURES if c not in ("mean_earlier_score",)])
+    out = out.fillna(0.0, subset=[c for c in FEATURES if c not in ("mean_earlier_score",)])
+    return out.fillna("unknown", subset=["segment"])
 
 
-def nps_detractor_classifier_of(
-    nps: DataFrame, orders: DataFrame, web_session: DataFrame, shopper: DataFrame
-) -> DataFrame:
-    """Fit a logistic regression (Spark ML, trained on the executors) on the
-    surveyed customers and score every one of them.
-
-    Output: ``customer_id, segment, is_detractor, detractor_probability``.
-    """
+def fit_detractor_model(features: DataFrame):
+    """A logistic regression over the features, trained on the executors."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
-    spark = nps.sparkSession
-    data = detractor_features(nps, orders, web_session, shopper).fillna("unknown", subset=["segment"])
-    # Stored once: every step of the fit reads the features again.
-    path = fresh_dir(spark, "detractor-features")
-    data.write.parquet(path)
-    data = spark.read.parquet(path)
     stages = [
         StringIndexer(inputCol="segment", outputCol="segment_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["segment_ix"], outputCols=["segment_vec"]),
@@ -207,10 +204,14 @@ def nps_detractor_classifier_of(
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(data)
-    scored = model.transform(data)
+    return Pipeline(stages=stages).fit(features)
 
-    return scored.select(
+
+def detractor_scores(model, features: DataFrame) -> DataFrame:
+    """``customer_id, segment, is_detractor, detractor_probability``."""
+    from pyspark.ml.functions import vector_to_array
+
+    return model.transform(features).select(
         "customer_id",
         "segment",
         F.col("label").cast("boolean").alias("is_detractor"),
@@ -220,9 +221,9 @@ def nps_detractor_classifier_of(
 
 def nps_detractor_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each surveyed customer's modelled chance of answering 0 to 6."""
-    return nps_detractor_classifier_of(
-        raw(spark, raw_dir, "nps_response"),
-        raw(spark, raw_dir, "sales_order"),
-        raw(spark, raw_dir, "web_session"),
-        raw(spark, raw_dir, "shopper"),
-    )
+    tables = ("nps_response", "sales_order", "web_session", "shopper", "shipment")
+    # Stored once: every step of the fit reads the features again.
+    path = fresh_dir(spark, "detractor-features")
+    detractor_features(*[raw(spark, raw_dir, name) for name in tables]).write.parquet(path)
+    features = spark.read.parquet(path)
+    return detractor_scores(fit_detractor_model(features), features)

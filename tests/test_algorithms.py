@@ -156,33 +156,21 @@ def test_value_segments_cover_every_buying_customer(spark, sf_dir):
     assert seg.where(~F.col("r_score").between(1, 5)).count() == 0
 
 
-def test_detractor_model_is_calibrated_on_held_out_customers(spark, sf_dir):
-    """The tables hold little signal for detractors, so the check is that
-    held-out predictions are calibrated and no worse than the base rate."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
+def test_detractor_model_beats_the_base_rate_on_held_out_customers(spark, sf_dir, workdir):
     from estrella.plans.orders import raw
 
-    feats = nps.detractor_features(
-        raw(spark, sf_dir, "nps_response"), raw(spark, sf_dir, "sales_order"),
-        raw(spark, sf_dir, "web_session"), raw(spark, sf_dir, "shopper"),
-    )
-    train, test = feats.randomSplit([0.7, 0.3], seed=11)
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=nps.FEATURES, outputCol="raw", handleInvalid="keep"),
-        StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(labelCol="label", maxIter=50, regParam=0.01),
-    ]).fit(train)
-    held = model.transform(test).select("label", vector_to_array("probability")[1].alias("p")).toPandas()
+    tables = ("nps_response", "sales_order", "web_session", "shopper", "shipment")
+    nps.detractor_features(*[raw(spark, sf_dir, name) for name in tables]).write.parquet(f"{workdir}/features")
+    feats = spark.read.parquet(f"{workdir}/features")
+    held_out = F.pmod(F.hash("customer_id"), F.lit(3)) == 0
+    train = feats.where(~held_out)
+    held = nps.detractor_scores(nps.fit_detractor_model(train), feats.where(held_out)).toPandas()
     base = train.agg(F.avg("label")).first()[0]
-    eps = 1e-9
-    ll = -np.mean(held.label * np.log(held.p + eps) + (1 - held.label) * np.log(1 - held.p + eps))
-    ll_base = -np.mean(held.label * np.log(base) + (1 - held.label) * np.log(1 - base))
-    assert abs(held.p.mean() - held.label.mean()) < 0.05
-    assert ll <= ll_base + 0.02
+    label, p = held.is_detractor.astype(float), held.detractor_probability.clip(1e-9, 1 - 1e-9)
+    loss = -np.mean(label * np.log(p) + (1 - label) * np.log(1 - p))
+    base_loss = -np.mean(label * np.log(base) + (1 - label) * np.log(1 - base))
+    assert abs(p.mean() - label.mean()) < 0.05
+    assert loss < base_loss
     scored = nps.nps_detractor_classifier(spark, sf_dir)
     assert scored.count() == feats.count()
     assert scored.where(~F.col("detractor_probability").between(0, 1)).count() == 0
