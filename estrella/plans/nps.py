@@ -195,27 +195,34 @@ def fit_detractor_model(features: DataFrame):
     """A logistic regression over the features, trained on the executors."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
     stages = [
         StringIndexer(inputCol="segment", outputCol="segment_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["segment_ix"], outputCols=["segment_vec"]),
-        VectorAssembler(inputCols=FEATURES + ["segment_vec"], outputCol="raw_features", handleInvalid="keep"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
+        VectorAssembler(inputCols=FEATURES + ["segment_vec"], outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
     return Pipeline(stages=stages).fit(features)
 
 
 def detractor_scores(model, features: DataFrame) -> DataFrame:
-    """``customer_id, segment, is_detractor, detractor_probability``."""
-    from pyspark.ml.functions import vector_to_array
-
-    return model.transform(features).select(
+    """``customer_id, segment, is_detractor, detractor_probability``.
+
+    The score is written as a plain expression of the fitted weights, so tasks
+    carry only numbers, not the model and its training summary."""
+    regression, segments = model.stages[-1], model.stages[0].labels
+    weights = [float(w) for w in regression.coefficients.toArray()]
+    score = F.lit(float(regression.intercept))
+    for name, weight in zip(FEATURES, weights):
+        score = score + F.col(name) * F.lit(weight)
+    for segment, weight in zip(segments, weights[len(FEATURES):]):
+        score = score + F.when(F.col("segment") == F.lit(segment), F.lit(weight)).otherwise(F.lit(0.0))
+    return features.select(
         "customer_id",
         "segment",
         F.col("label").cast("boolean").alias("is_detractor"),
-        vector_to_array("probability")[1].alias("detractor_probability"),
+        (1 / (1 + F.exp(-score))).alias("detractor_probability"),
     )
 
 

@@ -164,7 +164,10 @@ def test_detractor_model_beats_the_base_rate_on_held_out_customers(spark, sf_dir
     feats = spark.read.parquet(f"{workdir}/features")
     held_out = F.pmod(F.hash("customer_id"), F.lit(3)) == 0
     train = feats.where(~held_out)
-    held = nps.detractor_scores(nps.fit_detractor_model(train), feats.where(held_out)).toPandas()
+    model = nps.fit_detractor_model(train)
+    held = nps.detractor_scores(model, feats.where(held_out)).toPandas()
+    first = model.transform(feats.where(held_out)).first()
+    assert held.set_index("customer_id").detractor_probability[first.customer_id] == pytest.approx(first.probability[1])
     base = train.agg(F.avg("label")).first()[0]
     label, p = held.is_detractor.astype(float), held.detractor_probability.clip(1e-9, 1 - 1e-9)
     loss = -np.mean(label * np.log(p) + (1 - label) * np.log(1 - p))
