@@ -43,7 +43,8 @@ def _table_location(spark: SparkSession, location: str, name: str) -> str:
     for path in table_paths(location, name):
         try:
             spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
-            return path
+            # Spark streams a single file only if it is named by a pattern.
+            return f"{path[:-1]}[{path[-1]}]"
         except AnalysisException as err:
             if not is_missing(err):
                 raise
