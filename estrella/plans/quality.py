@@ -1,9 +1,7 @@
 """Data-quality profiles of the raw layer.
 
-Each measure is a grouped aggregate over one table.  Per-table (or
-per-relation) results are tagged with their name, unioned, and combined
-with one small ``groupBy`` on the name, so no cross join is needed to put
-measures side by side.
+The profile and the integrity report read each raw table once and combine
+equal values before every shuffle.
 """
 
 from __future__ import annotations
@@ -40,43 +38,27 @@ RELATIONS = [
 ]
 
 
-def _tag(df: DataFrame, name: str, **cols) -> DataFrame:
-    return df.select(F.lit(name).alias("table_name"), *[c.alias(k) for k, c in cols.items()])
-
-
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row: rows, distinct first-column keys, exact-copy rows, null cells.
 
-    One grouped pass over whole rows (null equal to null) counts each
-    distinct row with its multiplicity, combining exact copies map-side;
-    every measure then comes from that smaller set of distinct rows.
+    Rows are grouped whole (null equal to null), then by key, so exact copies
+    and hot keys are combined before each shuffle and the table is read once.
     """
     df = df.drop(ORD)
     key = df.columns[0]
-    nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in df.columns])
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    basic = whole.agg(
-        F.sum("__copies").alias("rows"),
-        F.count(F.lit(1)).alias("whole"),
-        F.sum(nulls * F.col("__copies")).alias("nulls"),
-    )
-    keys = whole.select(key).distinct().agg(F.count(key).alias("keys"))
-    none = F.lit(None).cast("long")
-    parts = [
-        _tag(basic, name, rows=F.col("rows"), keys=none, whole=F.col("whole"), nulls=F.col("nulls")),
-        _tag(keys, name, rows=none, keys=F.col("keys"), whole=none, nulls=none),
-    ]
-    merged = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
-        *[F.max(c).alias(c) for c in ("rows", "keys", "whole", "nulls")]
-    )
-    return merged.select(
-        "table_name",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("row_count"),
-        F.col("keys").alias("distinct_keys"),
-        (F.coalesce(F.col("rows"), F.lit(0)) - F.col("keys")).cast("long").alias("repeated_key_rows"),
-        (F.coalesce(F.col("rows"), F.lit(0)) - F.col("whole")).cast("long").alias("exact_copy_rows"),
-        F.coalesce(F.col("nulls"), F.lit(0)).cast("long").alias("null_cells"),
+    nulls = reduce(lambda a, b: a + b, [F.col(f"`{c}`").isNull().cast("long") for c in df.columns])
+    whole = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    per_key = whole.groupBy(key).agg(
+        F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__whole"), F.sum(nulls * F.col("__copies")).alias("__nulls")
     )
+    rows, keys = F.coalesce(F.sum("__rows"), F.lit(0)), F.count(key)
+    return per_key.agg(
+        rows.alias("row_count"),
+        keys.alias("distinct_keys"),
+        (rows - keys).alias("repeated_key_rows"),
+        (rows - F.coalesce(F.sum("__whole"), F.lit(0))).alias("exact_copy_rows"),
+        F.coalesce(F.sum("__nulls"), F.lit(0)).alias("null_cells"),
+    ).select(F.lit(name).alias("table_name"), "*")
 
 
 def raw_key_profile_of(tables: dict[str, DataFrame]) -> DataFrame:
@@ -106,43 +88,46 @@ FROM {name}"""
 RAW_KEY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(n) for n in RAW_TABLES)
 
 
-def relation_check(child: DataFrame, col: str, parent: DataFrame, parent_id: str, relation: str) -> DataFrame:
-    """Null, checked and dangling references of one foreign key.
+def referential_integrity_report_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """Null, checked and dangling references of every relation whose two
+    tables are present.
 
-    Child values are first counted per distinct value (combined map-side),
-    so a value held by a third of all rows is one row before any shuffle;
-    only the distinct values meet the parent ids in an anti-join.
+    Each table is read once and gives its own ids and its references, all as
+    ``(parent table, id)``.  One grouped pass brings the references to an id
+    together with the id itself; a value held by a third of all rows is one
+    row per input partition before that shuffle.
     """
-    values = child.groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    ids = parent.select(F.col(parent_id).alias("__pid")).where(F.col("__pid").isNotNull()).distinct()
-    present = values.where(F.col("v").isNotNull())
-    missing = present.join(ids, F.col("v") == F.col("__pid"), "left_anti")
-    none = F.lit(None).cast("long")
-    parts = [
-        values.agg(
-            F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_refs"),
-            F.sum(F.when(F.col("v").isNotNull(), F.col("n")).otherwise(0)).alias("checked"),
-        ).select(F.lit(relation).alias("relation"), "null_refs", "checked", none.alias("missing"),
-                 none.alias("missing_ids")),
-        missing.agg(F.sum("n").alias("missing"), F.count(F.lit(1)).alias("missing_ids")).select(
-            F.lit(relation).alias("relation"), none.alias("null_refs"), none.alias("checked"), "missing", "missing_ids"
-        ),
-    ]
-    merged = reduce(DataFrame.unionByName, parts).groupBy("relation").agg(
-        *[F.max(c).alias(c) for c in ("null_refs", "checked", "missing", "missing_ids")]
+    relations = [r for r in RELATIONS if r[0] in tables and r[2] in tables]
+    own_ids = {parent: pid for _, _, parent, pid in relations}
+    own = -1
+    parts = []
+    for name, df in tables.items():
+        values = [(parent, col, i) for i, (child, col, parent, _) in enumerate(relations) if child == name]
+        if name in own_ids:
+            values.append((name, own_ids[name], own))
+        if values:
+            parts.append(df.select(F.inline(F.array(*[
+                F.struct(F.lit(parent).alias("parent"), F.col(col).alias("id"), F.lit(i).alias("source"))
+                for parent, col, i in values
+            ]))))
+    ids = reduce(DataFrame.unionByName, parts).groupBy("parent", "id").agg(
+        F.bool_or(F.col("source") == own).alias("known"),
+        *[F.count_if(F.col("source") == i).alias(f"n{i}") for i in range(len(relations))],
     )
-    return merged.select(
-        "relation",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("null_refs", "checked", "missing", "missing_ids")],
+    counts = ids.select("id", "known", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("source"), F.col(f"n{i}").alias("n")) for i in range(len(relations))
+    ]))).where("n > 0")
+    absent = F.col("id").isNotNull() & ~F.col("known")
+    found = counts.groupBy("source").agg(
+        F.sum(F.when(F.col("id").isNull(), F.col("n"))).alias("null_refs"),
+        F.sum(F.when(F.col("id").isNotNull(), F.col("n"))).alias("checked"),
+        F.sum(F.when(absent, F.col("n"))).alias("missing"),
+        F.count_if(absent).alias("missing_ids"),
     )
-
-
-def referential_integrity_report_of(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    for child, col, parent, pid in RELATIONS:
-        if child in tables and parent in tables:
-            parts.append(relation_check(tables[child], col, tables[parent], pid, f"{child}.{col}"))
-    return reduce(DataFrame.unionByName, parts)
+    names = [(i, f"{child}.{col}") for i, (child, col, _, _) in enumerate(relations)]
+    report = ids.sparkSession.createDataFrame(names, "source INT, relation STRING").join(found, "source", "left")
+    measures = ("null_refs", "checked", "missing", "missing_ids")
+    return report.select("relation", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in measures])
 
 
 def referential_integrity_report(spark: SparkSession, raw_dir: str) -> DataFrame:

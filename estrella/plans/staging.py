@@ -23,7 +23,7 @@ Two ways to run the same plans:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -257,8 +257,16 @@ STAGING_WAVES = (
 )
 
 
-def build_staging(spark: SparkSession, raw_dir: str, staging_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Read the raw tables and write all thirteen staging tables.
+def build_staging(
+    spark: SparkSession, raw_dir: str, staging_dir: str, fmt: str = "parquet", files: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read the raw tables and write all thirteen staging tables; ``files``
+    maps raw tables onto other file names."""
+    return stage_tables(spark, read_tables(spark, raw_dir, fmt=fmt, files=files), staging_dir)
+
+
+def stage_tables(spark: SparkSession, raw: dict[str, DataFrame], staging_dir: str) -> DataFrame:
+    """Write all thirteen staging tables of the raw tables given (with ``_ord``).
 
     Each table is written as ``<staging_dir>/<name>`` (replacing the earlier
     one) with its ``_ord`` column, then read back as the lookup for the
@@ -270,7 +278,6 @@ def build_staging(spark: SparkSession, raw_dir: str, staging_dir: str, fmt: str
 
     Returns the audit ``(table_name, status, row_count)``.
     """
-    raw = read_tables(spark, raw_dir, fmt=fmt)
     staged: dict[str, DataFrame] = {}
     audit: dict[str, AuditRow] = {}
 

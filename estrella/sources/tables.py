@@ -13,11 +13,12 @@ retried on another executor.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 ORD = "_ord"
 
@@ -25,12 +26,6 @@ ORD = "_ord"
 # rank by name uses the rest.
 ROW_BITS = 40
 
-# Up to this many files the file rank is a CASE expression inside the scan's
-# code-generated stage; beyond it a (file, rank) table is joined in.  That
-# table has one row per file, so its size is known before it is broadcast.
-CASE_FILE_LIMIT = 64
-BROADCAST_FILE_LIMIT = 200_000
-
 # Declared schemas of the twelve raw tables of the retail model.
 RAW_SCHEMAS: dict[str, str] = {
     "sales_channel": "channel_id BIGINT, code STRING, name STRING",
@@ -111,6 +106,12 @@ def is_missing(err: AnalysisException) -> bool:
     return cond == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
 
 
+def _file_ranks(spark: SparkSession, files: list[str]) -> DataFrame:
+    """One short row per file, from the listing that the driver already holds;
+    that bounds what is broadcast."""
+    return F.broadcast(spark.createDataFrame(list(enumerate(files)), "_file_rank LONG, _file_path STRING"))
+
+
 def with_file_order(df: DataFrame, ord_col: str = ORD) -> DataFrame:
     """Append ``ord_col``, the row's position in file-name order.
 
@@ -122,17 +123,8 @@ def with_file_order(df: DataFrame, ord_col: str = ORD) -> DataFrame:
     row_index = F.col("_metadata.row_index")
     if len(files) <= 1:
         return df.withColumn(ord_col, row_index)
-    path = _normalise_col(F.col("_metadata.file_path"))
-    if len(files) <= CASE_FILE_LIMIT:
-        rank = F.lit(None).cast("long")
-        for i in range(len(files) - 1, -1, -1):
-            rank = F.when(path == F.lit(files[i]), F.lit(i)).otherwise(rank)
-        return df.withColumn(ord_col, F.shiftleft(rank.cast("long"), ROW_BITS) + row_index)
-    spark = df.sparkSession
-    ranks = spark.createDataFrame(list(enumerate(files)), "_file_rank LONG, _file_path STRING")
-    if len(files) <= BROADCAST_FILE_LIMIT:
-        ranks = F.broadcast(ranks)
-    tagged = df.withColumn("_file_path", path).withColumn("_row_index", row_index)
+    ranks = _file_ranks(df.sparkSession, files)
+    tagged = df.withColumn("_file_path", _normalise_col(F.col("_metadata.file_path"))).withColumn("_row_index", row_index)
     out = tagged.join(ranks, "_file_path", "left")
     out = out.withColumn(ord_col, F.shiftleft(F.col("_file_rank"), ROW_BITS) + F.col("_row_index"))
     return out.drop("_file_path", "_file_rank", "_row_index")
@@ -175,17 +167,14 @@ def with_split_order(df: DataFrame, ord_col: str = ORD) -> DataFrame:
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__rid"),
     )
-    spark = df.sparkSession
     splits = tagged.groupBy("__file", "__block").agg(
         F.min("__rid").alias("__rid0"), F.count(F.lit(1)).alias("__rows")
     )
     earlier = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = spark.createDataFrame(list(enumerate(files)), "__rank LONG, __file STRING")
-    if len(files) <= BROADCAST_FILE_LIMIT:
-        ranks = F.broadcast(ranks)
+    ranks = _file_ranks(df.sparkSession, files).withColumnRenamed("_file_path", "__file")
     splits = splits.join(ranks, "__file").select(
         "__file", "__block", "__rid0",
-        (F.shiftleft(F.col("__rank"), ROW_BITS) + F.coalesce(F.sum("__rows").over(earlier), F.lit(0))).alias("__base"),
+        (F.shiftleft(F.col("_file_rank"), ROW_BITS) + F.coalesce(F.sum("__rows").over(earlier), F.lit(0))).alias("__base"),
     )
     out = tagged.join(splits, ["__file", "__block"])
     out = out.withColumn(ord_col, F.col("__base") + F.col("__rid") - F.col("__rid0"))
@@ -193,26 +182,31 @@ def with_split_order(df: DataFrame, ord_col: str = ORD) -> DataFrame:
 
 
 def _typed_from_text(df: DataFrame, schema: str, table: str) -> DataFrame:
-    """Select the declared columns by header name and cast text to types.
+    """Cast the declared columns from text to their types; others stay text.
 
-    Integer ids go through a decimal so ``1.0`` reads as 1; a fraction is an
-    error naming the table and column, not a silent truncation.
+    Integer ids go through a decimal so ``1.0`` reads as 1.  A fraction, or a
+    value that its type cannot hold, is an error naming table and column.
     """
-    declared = StructType.fromDDL(schema)
+    declared = {f.name: f.dataType for f in StructType.fromDDL(schema).fields}
     cols = []
-    for f in declared.fields:
-        c = F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast("string")
+    for name in df.columns:
+        c = F.col(f"`{name}`")
+        if name == ORD:
+            cols.append(c)
+            continue
         c = F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c)
-        if isinstance(f.dataType, (LongType, IntegerType)):
+        kind = declared.get(name, StringType())
+        if isinstance(kind, (LongType, IntegerType)):
             d = c.try_cast("decimal(38,6)")
-            bad = c.isNotNull() & (d.isNull() | (d != F.floor(d)))
-            c = F.when(bad, F.raise_error(F.lit(f"{table}.{f.name}: not an integer"))).otherwise(d).cast(f.dataType)
-        elif f.dataType.simpleString() != "string":
-            value = c.try_cast(f.dataType)
+            value = F.when(d == F.floor(d), d).try_cast(kind)
+            bad = c.isNotNull() & value.isNull()
+            c = F.when(bad, F.raise_error(F.concat(F.lit(f"{table}.{name}: not an integer: "), c))).otherwise(value)
+        elif not isinstance(kind, StringType):
+            value = c.try_cast(kind)
             bad = c.isNotNull() & value.isNull()
-            c = F.when(bad, F.raise_error(F.concat(F.lit(f"{table}.{f.name}: unreadable value "), c))).otherwise(value)
-        cols.append(c.alias(f.name))
-    return df.select(*cols, *[x for x in df.columns if x == ORD])
+            c = F.when(bad, F.raise_error(F.concat(F.lit(f"{table}.{name}: unreadable value "), c))).otherwise(value)
+        cols.append(c.alias(name))
+    return df.select(*cols)
 
 
 def _declared_types(df: DataFrame, schema: str) -> DataFrame:
@@ -236,9 +230,9 @@ def read_table(
 
     ``schema`` declares column types (bound by name for Parquet); when it is
     omitted the raw schema of the retail model is used if ``name`` is one of
-    its tables, else the file's own schema.  Parquet columns that are not
-    declared are kept, and declared ones that the file lacks stay absent.  With ``ordered`` the result
-    carries the file-order column ``_ord``.
+    its tables, else the file's own schema.  Columns that are not declared are
+    kept (as text from CSV), and declared ones that the file lacks stay
+    absent.  With ``ordered`` the result carries the file-order column ``_ord``.
     """
     if schema is None:
         schema = RAW_SCHEMAS.get(name)
@@ -270,11 +264,18 @@ def read_tables(
     names=RAW_TABLES,
     fmt: str = "parquet",
     ordered: bool = True,
+    files: Mapping[str, str] | None = None,
+    schemas: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Read several raw tables; absent tables are left out of the dict."""
+    """Read several raw tables; absent tables are left out of the dict.
+
+    ``files`` names the file of each table that is not stored under its own
+    name (``{"shopper": "customer"}``), ``schemas`` replaces declared schemas."""
+    schemas = {**RAW_SCHEMAS, **(schemas or {})}
     out = {}
     for name in names:
-        df = read_table(spark, base_dir, name, fmt=fmt, ordered=ordered)
+        file = (files or {}).get(name, name)
+        df = read_table(spark, base_dir, file, schemas.get(name), fmt, ordered)
         if df is not None:
             out[name] = df
     return out
