@@ -318,6 +318,70 @@ def streaming_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return run_daily_revenue(spark, raw_dir, out, ckpt)
 
 
+# ------------------------------------------------------------ unpaid orders
+
+
+PAYMENT_TERM = "24 hours"
+
+
+def run_unpaid_orders(
+    spark: SparkSession, source: str, out: str, checkpoint: str, term: str = PAYMENT_TERM, max_files: int | None = None
+) -> DataFrame:
+    """Orders without an approved payment within ``term``, followed as orders
+    and payments arrive.
+
+    Both tables feed one aggregation per order id, so neither stream waits
+    for the other: it keeps the order's last version in file order, its first
+    approved payment and its latest payment row.  A payment that arrives late
+    therefore still withdraws its order.  An order is listed once its term
+    has passed by the latest payment time seen so far.
+    """
+    version = F.struct(
+        f"{ARRIVAL}.file", f"{ARRIVAL}.row", "customer_id", "total_amount", strict_timestamp("created_at").alias("ordered_at")
+    )
+    orders = arriving(spark, source, "sales_order", max_files).where(F.col("order_id").isNotNull())
+    orders = orders.select("order_id", version.alias("version"))
+    payments = arriving(spark, source, "payment", max_files).select(
+        "order_id",
+        F.when(F.col("status") == "approved", F.col("created_at")).alias("approved_at"),
+        F.col("created_at").alias("seen_at"),
+    )
+    state = (
+        orders.unionByName(payments, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(F.max("version").alias("version"), F.min("approved_at").alias("approved_at"), F.max("seen_at").alias("seen_at"))
+        .select("order_id", "version.customer_id", "version.total_amount", "version.ordered_at", "approved_at", "seen_at")
+    )
+    sink = UpsertLog(out, ["order_id"])
+    _drain(state.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
+    latest = sink.read(spark, state.schema)
+    due = F.col("ordered_at") + F.expr(f"INTERVAL {term}")
+    late = F.col("approved_at").isNull() | (F.col("approved_at") > due)
+    return latest.where(late & (due <= latest.agg(F.max("seen_at")).scalar())).select(
+        "order_id", "customer_id", "total_amount", "ordered_at"
+    )
+
+
+def streaming_unpaid_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream orders and payments into the list of orders to send a reminder for."""
+    out, ckpt = _dirs(spark, "unpaid-orders")
+    return run_unpaid_orders(spark, raw_dir, out, ckpt)
+
+
+UNPAID_ORDERS_SQL = r"""
+WITH o AS (
+  SELECT order_id, customer_id, total_amount,
+    CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(created_at, '%Y-%m-%d %H:%M:%S') END AS ordered_at
+  FROM (SELECT row_number() OVER () AS _ord, * FROM sales_order)
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _ord DESC) = 1)
+SELECT order_id, customer_id, total_amount, ordered_at FROM o
+WHERE ordered_at + INTERVAL 24 HOUR <= (SELECT max(created_at) FROM payment)
+  AND NOT EXISTS (SELECT 1 FROM payment p WHERE p.order_id = o.order_id AND p.status = 'approved'
+                  AND p.created_at <= o.ordered_at + INTERVAL 24 HOUR)
+"""
+
+
 __all__ = [
     "run_daily_revenue",
     "run_hourly_sessions",
@@ -326,4 +390,5 @@ __all__ = [
     "run_order_ingest",
     "run_payment_status",
     "run_session_enrichment",
+    "run_unpaid_orders",
 ]

@@ -3,13 +3,14 @@ the batch answer over the whole table."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
 import pyarrow.parquet as pq
 
 from estrella.plans import nps, orders
-from estrella.sources.tables import read_table
+from estrella.sources.tables import RAW_SCHEMAS, read_table
 from estrella.streaming import jobs
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -129,3 +130,33 @@ def test_late_sessions_are_dropped_after_the_watermark(spark, sf_dir, workdir):
     assert all(r.hour_start >= cut for r in rows)
     assert all(r.sessions == r.identified + r.anonymous for r in rows)
     assert sum(r.sessions for r in rows) <= fresh.num_rows
+
+
+def test_unpaid_orders_follow_late_payments_across_restarts(spark, sf_dir, workdir):
+    folder = os.path.join(workdir, "arriving")
+    for name in ("sales_order", "payment"):
+        os.makedirs(f"{workdir}/{name}")
+        _stage(_arrivals(sf_dir, name, f"{workdir}/{name}", 3), f"{folder}/{name}", 2 if name == "payment" else 3)
+    out, ckpt = f"{workdir}/out", f"{workdir}/ckpt"
+    jobs.run_unpaid_orders(spark, folder, out, ckpt)
+    _stage([f"{workdir}/payment/payment-{i:03d}.parquet" for i in range(3)], f"{folder}/payment", 3)
+    got = jobs.run_unpaid_orders(spark, folder, out, ckpt)
+    assert_same_rows(got, duck_for(sf_dir).execute(jobs.UNPAID_ORDERS_SQL).fetchdf())
+
+
+def test_unpaid_orders_by_hand(spark, workdir):
+    # Made-up orders: paid after exactly a day, a second later, by a rejected payment, not yet due, amended.
+    def order(i, at):
+        return i, None, None, None, None, None, 1.0, at
+
+    def payment(i, order_id, at, status="approved"):
+        return i, order_id, 1.0, dt.datetime.fromisoformat(at), "card", status, None, None
+
+    day = "2024-01-01 10:00:00"
+    rows = [order(1, day), order(2, day), order(3, day), order(4, "2024-01-09 10:00:01"), order(5, "bad"), order(5, day), order(6, day), order(6, "bad")]
+    pays = [payment(1, 1, "2024-01-02 10:00:00"), payment(2, 2, "2024-01-02 10:00:01"), payment(3, 3, day, "rejected"),
+            payment(4, None, "2024-01-10 10:00:00")]
+    for name, data in (("sales_order", rows), ("payment", pays)):
+        spark.createDataFrame(data, RAW_SCHEMAS[name]).coalesce(1).write.parquet(f"{workdir}/raw/{name}")
+    got = jobs.run_unpaid_orders(spark, f"{workdir}/raw", f"{workdir}/out", f"{workdir}/ckpt")
+    assert sorted(r.order_id for r in got.collect()) == [2, 3, 5]
