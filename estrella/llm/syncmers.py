@@ -8,8 +8,8 @@ bounded, which keeps every passage represented.
 
 The fingerprint is the sequence of anchor hashes in text order, eight
 hexadecimal digits each, about one anchor in sixteen characters.  Equal texts
-have equal fingerprints.  A text shorter than a k-mer has one anchor, its own
-hash; null and empty texts have an empty fingerprint.
+have equal fingerprints.  A text too short to hold a closed syncmer has one
+anchor, its own hash; null and empty texts have an empty fingerprint.
 """
 
 from __future__ import annotations
@@ -62,20 +62,25 @@ def _anchors(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, (_mixed(value) >> np.uint64(32)).astype(np.uint32)
 
 
+def _whole(codes: np.ndarray) -> np.ndarray:
+    """The hash of all characters together."""
+    own = len(codes)
+    for code in codes.tolist():
+        own = (own * int(_MIX[0]) + code + 1) & 0xFFFFFFFFFFFFFFFF
+    return (_mixed(np.array([own], np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Start positions and 32-bit hashes of a text's closed syncmers, in order."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     if not len(codes):
         return np.empty(0, np.int64), np.empty(0, np.uint32)
-    if len(codes) < K:
-        own = np.uint64(len(codes))
-        for code in codes.tolist():
-            own = np.uint64((int(own) * int(_MIX[0]) + code + 1) & 0xFFFFFFFFFFFFFFFF)
-        return np.zeros(1, np.int64), (_mixed(np.array([own])) >> np.uint64(32)).astype(np.uint32)
     found = []
     for start in range(0, len(codes) - K + 1, BLOCK):
         at, value = _anchors(codes[start : start + BLOCK + K - 1])
         found.append((at + start, value))
+    if not any(len(at) for at, _ in found):
+        return np.zeros(1, np.int64), _whole(codes)
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 

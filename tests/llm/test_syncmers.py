@@ -32,6 +32,13 @@ def test_shared_passages_share_anchors_wherever_they_stand():
     assert (moved[0][inside] - 33).tolist() == alone[0].tolist() and (moved[1][inside] == alone[1]).all()
 
 
+def test_different_short_texts_have_different_fingerprints():
+    rng = random.Random(4)
+    texts = {"".join(rng.choices("abcdefgh ", k=n)) for n in range(1, 2 * K) for _ in range(20)}
+    prints = {anchors(text)[1].tobytes() for text in texts}
+    assert b"" not in prints and len(prints) == len(texts)
+
+
 def test_likeness(spark):
     rng = random.Random(3)
     text, other = ("".join(rng.choices("abcdefgh ", k=4000)) for _ in range(2))
