@@ -8,6 +8,10 @@ examples below tells text from the rest (after Kohlschuetter et al., 2010).
 
 Blocks keep their page order.  Character references are decoded and white
 space becomes one blank.  Null and empty pages have an empty text.
+
+Buttons, menus of choices, drawings and templates are left out if they have an
+end tag.  One that is never closed hides nothing, so it cannot take the rest of
+the page with it.
 """
 
 from __future__ import annotations
@@ -41,7 +45,9 @@ EXAMPLES = (
     (60, 0.9, 4, 1.0, 30, 0.0, 0, 0, 0), (2, 0.0, 1, 1.0, 1, 0.0, 0, 0, 0), (5, 0.6, 50, 0.0, 40, 0.0, 0, 0, 0),
 )
 
-UNSHOWN = "script|style|title|template|noscript|textarea|svg|iframe|select|button"
+RAW = "script|style|title|noscript|textarea|iframe"
+"""Elements whose content is no markup and runs to their end tag or the end of the page."""
+UNSHOWN = frozenset("button select svg template".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -59,7 +65,9 @@ WITH_ARTICLES = frozenset("aside comment comments disqus recommended related rep
 """Site parts that may hold elements called article."""
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{UNSHOWN})\b[^>]*(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))|<[!?][^>]*>?"
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))|<[!?][^>]*>?"
+    # A drawing as a whole: a title or style inside it is ordinary markup.
+    r"|<svg(?=[\s/>])[^>]*+(?:(?<=/)>|(?<!/)>(?:[^<]++|<(?!/?svg[\s/>]))*+</svg\s*>)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(?P<end2>/?)(?P<tag2>[a-z][a-z0-9:-]*)[^>]*>?""",
     re.I | re.S,
 )
@@ -86,23 +94,31 @@ def blocks(page: str) -> list[tuple[str, int, int, int, int]]:
     in a site part."""
     found, text, link_words, opened = [], [], 0, Counter()
     stack: list[tuple[str, bool, str | None]] = [("", False, None)]  # tag, in an article, site part
-
-    def close(tag: str) -> None:
-        if opened[tag]:
-            while True:
-                name = stack.pop()[0]
-                opened[name] -= 1
-                if name == tag:
-                    return
+    unshown: list[tuple] = []  # for each open unshown element, what was there before it
+
+    def close(tag: str, ended: bool = False) -> None:
+        """Close the innermost ``tag``.  Without an end tag of its own it must
+        lie within the innermost unshown element."""
+        nonlocal text, link_words
+        if opened[tag] <= (unshown[-1][-1].get(tag, 0) if unshown and not ended else 0):
+            return
+        name = None
+        while name != tag:
+            name = stack.pop()[0]
+            opened[name] -= 1
+            if name in UNSHOWN:
+                blocks_before, text_before, pieces, words_before, _ = unshown.pop()
+        if ended and tag in UNSHOWN:
+            del found[blocks_before:], text_before[pieces:]
+            text, link_words = text_before, words_before
 
     def flush() -> None:
-        nonlocal link_words
+        nonlocal text, link_words
         words = "".join(text).split()
         if words:
             _, article, part = stack[-1]
             found.append((" ".join(words), len(words), min(link_words, len(words)), int(article), int(part is not None)))
-        text.clear()
-        link_words = 0
+        text, link_words = [], 0  # a new list: an unshown element may go back to the old one
 
     def show(piece: str) -> None:
         nonlocal link_words
@@ -125,7 +141,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int, int]]:
         if tag in EMPTY:
             continue
         if token["end"] or token["end2"]:
-            close(tag)
+            close(tag, ended=True)
             continue
         if tag in BLOCKS:
             close("p")
@@ -133,6 +149,14 @@ def blocks(page: str) -> list[tuple[str, int, int, int, int]]:
             if tag == "a":
                 close("a")
         _, article, part = stack[-1]
+        if tag in UNSHOWN:
+            if tag in ("button", "select") and opened[tag]:  # these do not nest
+                close(tag)
+                _, article, part = stack[-1]
+            unshown.append((len(found), text, len(text), link_words, {name: opened[name] for name in ("a", "p")}))
+            stack.append((tag, article, part))
+            opened[tag] += 1
+            continue
         if tag in ("article", "main") and part not in WITH_ARTICLES:
             article, part = True, None  # an unclosed part of the site ends here
         stack.append((tag, article, part or _site_part(tag, token["more"] or "", article)))

@@ -22,6 +22,23 @@ def test_pages_without_an_article_are_told_by_their_blocks():
     assert main_text(page) == "\n\n".join(["A short title for it", text.strip(), text.strip()])
 
 
+def test_elements_named_like_unshown_ones_are_shown():
+    for tag in ("svg-icon", "button-group", "select-menu", "template-part", "title-bar", "script-note"):
+        assert main_text(f"<article><p>One <{tag}>two</{tag}> three.</p><p>Four.</p></article>") == "One two three.\n\nFour."
+        assert main_text(f"<article><p>One.</p><{tag}><p>Two.</p></article>") == "One.\n\nTwo."
+
+
+def test_unshown_elements_hide_only_what_they_enclose():
+    for tag in ("button", "select", "svg", "template"):
+        for inside in ("x", "<div>x</div>", "<p>x<p>y", "<a>x", "<b>x", "<style>x</style>", f"<{tag}-x>y</{tag}-x>"):
+            page = f"<article><p>One <{tag} class=share>{inside}</{tag}> two.<p>Three.</article>"
+            assert main_text(page) == "One two.\n\nThree.", page
+        for page in (f"<article><p>One.</p><{tag} class=share><p>Two.</p><p>Three.</p></article>",
+                     f"<article><p>One.<{tag}></p><p>Two.</p><p>Three. <{tag}>x</{tag}></p></article>"):
+            assert main_text(page) == "One.\n\nTwo.\n\nThree.", page
+    assert main_text("<article><p>One <svg><title>x</svg> two.</p><svg><svg>x</svg>y</svg><p>Three.</article>") == "One two.\n\nThree."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "<!-- open", "<script>open", "<article><p>" + "long " * 50_000, '<a "' * 3000, "<b>" * 20_000 + "</p>" * 20_000]
     got = [r[0] for r in spark.createDataFrame([(p,) for p in pages], "html string").select(extract_text("html")).collect()]
