@@ -1,7 +1,7 @@
 """Prepare a training corpus: quality, toxicity, near-duplicates, mix, packing.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps;
-the last returns the packed pieces.
+the last returns the packed pieces with their token ids.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.packed(docs)
+    return packing.packed(docs, keep_ids=True)
 
 
 STAGES = [

@@ -205,9 +205,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return numbered.select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
-def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of all documents with their places in sequences."""
-    pieces = docs.select("doc_id", F.posexplode(token_pieces(tokenizer_dir)("text")).alias("piece", "p"))
+def packed(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """The pieces of all documents with their places in sequences, and with
+    their token ids if asked for."""
+    pieces = docs.select("doc_id", F.posexplode(token_pieces(tokenizer_dir, keep_ids=keep_ids)("text")).alias("piece", "p"))
     return pack(stored(pieces.select("doc_id", "piece", "p.*"), "pieces"))
 
 

@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+
 import corpus_pipeline
 from tests.llm.odd_rows import documents
 
@@ -14,6 +18,8 @@ def test_each_stage_works_on_what_is_left(spark, sf_dir):
     assert counts[0] > counts[1] > counts[2] > counts[3] > 0.5 * counts[0]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_dir)
     assert packed.where("piece = 0").count() == counts[-1]
+    rows = packed.select("length", "ids_crc32", "ids").collect()
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
 
 
 def test_stages_take_odd_rows_and_none(spark, small_dir):
