@@ -38,11 +38,12 @@ SLOT_BITS = 16
 ROUNDS = 3
 STEP, FIRST_SQUARE = 0.5, 0.1
 BATCH = 1 << 14
-TOKENS_PER_TASK = 4_000_000
-"""Training tokens for which it is worth to send weights of one more task."""
-MAX_TASKS = 1000
+TOKENS_PER_TASK = 8_000_000
+"""Training tokens for which it is worth to send the weights of one more task."""
+TASKS = (4, 1000)
+"""Least and most tasks that train at the same time."""
 PART_ROWS = 1 << 10
-COMMON = 1 << 18
+COMMON = 1 << 17
 """Words whose counts travel with the tasks, at most."""
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -76,11 +77,13 @@ class Vocabulary:
 
     def find(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and place of each word; a count of 0 if it is not among the commonest."""
-        if not len(self.number):
-            return np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
-        at = np.minimum(np.searchsorted(self.number, numbers), len(self.number) - 1)
-        known = self.number[at] == numbers
-        return np.where(known, self.count[at], 0), np.where(known, self.place[at], 0)
+        count, place = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int32)
+        for low in range(0, len(numbers) if len(self.number) else 0, BATCH):
+            some = slice(low, low + BATCH)
+            at = np.minimum(np.searchsorted(self.number, numbers[some]), len(self.number) - 1)
+            known = self.number[at] == numbers[some]
+            count[some], place[some] = self.count[at] * known, self.place[at] * known
+        return count, place
 
     def shares(self) -> np.ndarray:
         """The share of every place in the training tokens, smoothed by half a token a word."""
@@ -110,9 +113,9 @@ def encoded(vocabulary: Vocabulary):
         starts = np.concatenate([[0], np.cumsum(numbers.value_lengths().to_numpy(zero_copy_only=False))])
         flat = numbers.flatten().to_numpy(zero_copy_only=False)
         count, place = vocabulary.find(flat)
-        bits = flat.view(np.uint64) >> np.uint64(34 + ID_BITS)
-        tokens = (bits.astype(np.int32) << ID_BITS) | place.astype(np.int32)
-        logs = np.where(count > 0, np.log10(count + 0.5), 0)
+        tokens = (flat.view(np.uint64) >> np.uint64(34 + ID_BITS)).astype(np.int32) << ID_BITS | place
+        logs = np.log10(count + 0.5)
+        logs[count == 0] = 0
         rare = np.flatnonzero(count == 0)
 
         def total(values):
@@ -178,6 +181,10 @@ class Model:
         self.weights = np.zeros((2, 1 << SLOT_BITS, CLASSES), np.float32)
         self.squares = np.full((2, 1 << SLOT_BITS), FIRST_SQUARE, np.float32)
 
+    def parts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Squares and weights in parts of ``PART_ROWS`` rows, as views."""
+        return self.squares.reshape(-1, PART_ROWS), self.weights.reshape(-1, PART_ROWS, CLASSES)
+
     def batches(self, tokens: np.ndarray, starts: np.ndarray, learn: bool) -> Iterator[np.ndarray]:
         """Log10 probabilities of the words' places, some positions at a time."""
         features = contexts(tokens, starts)
@@ -203,8 +210,7 @@ def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train(texts: DataFrame, vocabulary: Vocabulary) -> Model:
     """Learn from stored rows ``(slice, tokens)``, one slice a round."""
     model = Model(vocabulary.shares())
-    tasks = min(max(1, vocabulary.tokens // (ROUNDS * TOKENS_PER_TASK)), MAX_TASKS)
-    width = 1 + CLASSES
+    tasks = min(max(TASKS[0], vocabulary.tokens // (ROUNDS * TOKENS_PER_TASK)), TASKS[1])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Changed weights and gathered squares of this task's texts, in parts."""
@@ -213,29 +219,34 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Model:
         for batch in batches:
             for _ in own.batches(*_lists(batch.column(0)), learn=True):
                 pass
-        change = np.concatenate([(own.squares - model.squares)[..., None], own.weights - model.weights], axis=2)
-        parts = change.reshape(-1, PART_ROWS, width)
-        filled = [i for i, part in enumerate(parts) if part.any()]
-        yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([parts[i].tobytes() for i in filled], pa.binary())], ["part", "change"])
+        own.squares -= model.squares
+        own.weights -= model.weights
+        squares, weights = own.parts()
+        learned = [i for i, part in enumerate(squares) if part.any()]
+        columns = [learned, [squares[i].tobytes() for i in learned], [weights[i].astype(np.float16).tobytes() for i in learned]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["part", "squares", "change"])
 
     def averaged(part: pa.Table) -> pa.Table:
         """The tasks' changes, each row weighted by the squares it gathered."""
-        total = np.zeros((PART_ROWS, width))
-        for change in part["change"]:
-            change = np.frombuffer(change.as_py(), np.float32).reshape(PART_ROWS, width)
-            total[:, 0] += change[:, 0]
-            total[:, 1:] += change[:, :1] * change[:, 1:]
-        total[:, 1:] /= np.maximum(total[:, :1], 1e-12)
-        return pa.table({"part": part["part"][:1], "change": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+        all_squares, total = np.zeros(PART_ROWS, np.float32), np.zeros((PART_ROWS, CLASSES), np.float32)
+        for squares, change in zip(part["squares"], part["change"]):
+            squares = np.frombuffer(squares.as_py(), np.float32)
+            all_squares += squares
+            total += squares[:, None] * np.frombuffer(change.as_py(), np.float16).reshape(total.shape)
+        total /= np.maximum(all_squares, 1e-12)[:, None]
+        return pa.table({
+            "part": part["part"][:1], "squares": pa.array([all_squares.tobytes()], pa.binary()),
+            "change": pa.array([total.astype(np.float16).tobytes()], pa.binary()),
+        })
 
     for turn in range(ROUNDS):
         rows = texts.where(F.col("slice") == turn).select("tokens").coalesce(int(tasks))
-        changes = rows.mapInArrow(learn, "part int, change binary").groupBy("part").applyInArrow(averaged, "part int, change binary")
-        weights, squares = model.weights.reshape(-1, PART_ROWS, CLASSES), model.squares.reshape(-1, PART_ROWS)
-        for part, change in changes.collect():  # as large as the weights
-            change = np.frombuffer(change, np.float32).reshape(PART_ROWS, width)
-            squares[part] += change[:, 0]
-            weights[part] += change[:, 1:]
+        kind = "part int, squares binary, change binary"
+        changes = rows.mapInArrow(learn, kind).groupBy("part").applyInArrow(averaged, kind)
+        all_squares, weights = model.parts()
+        for part, squares, change in changes.collect():  # half as large as the weights
+            all_squares[part] += np.frombuffer(squares, np.float32)
+            weights[part] += np.frombuffer(change, np.float16).reshape(PART_ROWS, CLASSES)
     return model
 
 

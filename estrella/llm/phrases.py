@@ -8,7 +8,7 @@ sorted by piece and position, and merging a relation with itself at adjacent
 positions gives the phrases one word longer.  These are counted, and only the
 frequent ones stay before the next length.
 
-Which phrases are frequent is told by a bitmap of fixed size, so it can go to
+Which phrases are frequent is told by a bitmap of bounded size, so it can go to
 every task however many there are.  Two phrases may share a bit; the rare ones
 that slip through are left out by their exact counts.
 
@@ -36,8 +36,11 @@ COVERED = 80
 REPORTED = 2000
 """Phrases reported for each language."""
 SCALE = 1_000_000
+CHUNK = 1 << 18
+"""Positions that are worked on at once."""
 BITS = 27
-"""The bitmap of frequent phrases has two to this power bits."""
+"""The bitmap of frequent phrases has two to this power bits at most."""
+BITS_PER_PHRASE = 16
 SPREAD = 64
 """Parts of a language that are ranked apart before the last ranking."""
 
@@ -62,19 +65,20 @@ def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def frequent_bits(numbers: DataFrame) -> np.ndarray:
-    """The bitmap of the phrases in column ``number``."""
-    slot = F.col("number").bitwiseAND((1 << BITS) - 1) + 1
+    """The bitmap of the phrases in column ``number`` of a stored table."""
+    bits = min(max(15, (BITS_PER_PHRASE * numbers.count()).bit_length()), BITS)
+    slot = F.col("number").bitwiseAND((1 << bits) - 1) + 1
     blocks = numbers.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
     )
-    bitmap = np.zeros((1 << BITS) // 8, np.uint8)
+    bitmap = np.zeros((1 << bits) // 8, np.uint8)
     for block, bits in blocks.collect():  # at most 16 MB
         bitmap[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, np.uint8)
     return bitmap
 
 
 def _is_frequent(numbers: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    slot = numbers & ((1 << BITS) - 1)
+    slot = numbers & (8 * len(bitmap) - 1)
     return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -84,12 +88,19 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _next_to(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """What starts one position later in the same document."""
-    after = np.concatenate([numbers[1:], [0]]) if len(numbers) else numbers
-    ends = starts[1:][np.diff(starts) > 0]
-    after[ends - 1] = 0
-    return after
+def _adjacent(relation: pa.Array, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The frequent phrases by position, those one position later in the same
+    document, the phrases that both make, and where each document starts."""
+    numbers, starts = _flat(relation)
+    numbers, found = numbers.copy(), np.zeros(len(numbers), np.int64)
+    pieces = [slice(low, low + CHUNK) for low in range(0, len(numbers), CHUNK)]
+    for some in pieces:
+        numbers[some] *= _is_frequent(numbers[some], bitmap)
+    after = np.concatenate([numbers[1:], np.zeros(min(1, len(numbers)), np.int64)])
+    after[starts[1:][np.diff(starts) > 0] - 1] = 0
+    for some in pieces:
+        found[some] = joined(numbers[some], after[some])
+    return numbers, after, found, starts
 
 
 def longer_phrases(bitmap: np.ndarray):
@@ -97,9 +108,7 @@ def longer_phrases(bitmap: np.ndarray):
 
     @F.arrow_udf("array<bigint>")
     def longer(relation: pa.Array) -> pa.Array:
-        numbers, starts = _flat(relation)
-        numbers = np.where(_is_frequent(numbers, bitmap), numbers, 0)
-        found = joined(numbers, _next_to(numbers, starts))
+        _, _, found, starts = _adjacent(relation, bitmap)
         at = np.flatnonzero(found)
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, starts), pa.int32()), pa.array(found[at]))
 
@@ -112,13 +121,11 @@ def extended_relation(bitmap: np.ndarray, frequent: np.ndarray):
 
     @F.arrow_udf("struct<relation:array<bigint>,made:array<struct<number:bigint,first:bigint,second:bigint>>>")
     def extended(relation: pa.Array) -> pa.Array:
-        numbers, starts = _flat(relation)
-        numbers = np.where(_is_frequent(numbers, bitmap), numbers, 0)
-        after = _next_to(numbers, starts)
-        found = joined(numbers, after)
-        found[~_is_frequent(found, frequent)] = 0
-        at = np.unique(found, return_index=True)[1]
-        at = np.sort(at[found[at] != 0])
+        numbers, after, found, starts = _adjacent(relation, bitmap)
+        at = np.flatnonzero(found)
+        found[at] *= _is_frequent(found[at], frequent)
+        at = at[found[at] != 0]
+        at = np.sort(at[np.unique(found[at], return_index=True)[1]])
         made = pa.StructArray.from_arrays([pa.array(x[at], pa.int64()) for x in (found, numbers, after)], ["number", "first", "second"])
         return pa.StructArray.from_arrays(
             [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found, pa.int64())),
@@ -133,7 +140,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     """Exact counts ``(lang, phrase, size, a)`` of all words and phrases with at
     least ``least`` occurrences, and ``(lang, n)``, the words of each language."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), marked_words(F.col("text")).alias("words"))
-    texts = stored(texts, "phrase-words")
+    number = F.transform("words", lambda w: F.when(w != BREAK, F.xxhash64("lang", w)).otherwise(0))
+    texts = stored(texts.withColumn("relation", number), "phrase-words")
     words = texts.select("lang", F.explode("words").alias("phrase")).where(F.col("phrase") != BREAK)
     words = stored(words.groupBy("lang", "phrase").agg(F.count("*").alias("a")), "phrase-vocabulary")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
@@ -141,7 +149,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
         F.xxhash64("lang", "phrase").alias("number"), "lang", "phrase", F.col("phrase").alias("last"), F.lit(1).alias("size"), "a"
     )
     counted = [known]
-    relation = texts.select(F.transform("words", lambda w: F.when(w != BREAK, F.xxhash64("lang", w)).otherwise(0)).alias("relation"))
+    relation = texts.select("relation")
     bitmap = frequent_bits(known)
     for size in range(2, longest + 1):
         found = relation.select(F.explode(longer_phrases(bitmap)("relation")).alias("number"))
