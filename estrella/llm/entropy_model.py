@@ -3,8 +3,8 @@
 The model predicts each word from the word before it, the two words before it,
 and the word before the last (a skip feature).  Features are hashed to rows of
 weights.  The softmax is factored: one over classes, and one over the words of
-the class.  The most frequent words have a place in a class of their own; all
-others share one place, within which a word's share follows its count.  So the
+the class.  The most frequent words each have a place in a class; all others
+share the first class, within which a word's share follows its count.  So the
 probabilities of all words, unseen ones included, sum to one.
 
 Training runs over all training texts once, in a few rounds.  In a round every
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from estrella.llm.tables import stored, words
 
 CLASSES, MEMBERS = 32, 32
+PLACES = (CLASSES - 1) * MEMBERS
 ID_BITS = 10
 SLOT_BITS = 16
 """Rows of weights for each of the two levels, as a power of two."""
@@ -71,7 +72,7 @@ class Vocabulary:
         tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
         common = counts.orderBy(F.desc("c"), "number").limit(COMMON).toPandas()
         place = np.arange(1, len(common) + 1)
-        place[place >= CLASSES * MEMBERS] = 0
+        place[place > PLACES] = 0
         order = np.argsort(common["number"].to_numpy())
         return cls(common["number"].to_numpy()[order], common["c"].to_numpy()[order], place[order], tokens, distinct)
 
@@ -88,7 +89,7 @@ class Vocabulary:
     def shares(self) -> np.ndarray:
         """The share of every place in the training tokens, smoothed by half a token a word."""
         own = self.place > 0
-        weight = np.zeros(CLASSES * MEMBERS)
+        weight = np.zeros(PLACES + 1)
         weight[self.place[own]] = self.count[own] + 0.5
         weight[0] = self.rest
         return weight / weight.sum()
@@ -175,9 +176,9 @@ class Model:
     """Weights of both levels, and the squared slopes that each row has seen."""
 
     def __init__(self, shares: np.ndarray):
-        shares = shares.reshape(MEMBERS, CLASSES).T.astype(np.float32)
-        self.classes = shares.sum(1)
-        self.members = np.divide(shares, self.classes[:, None], out=np.zeros_like(shares), where=self.classes[:, None] > 0)
+        members = shares[1:].reshape(MEMBERS, CLASSES - 1).T.astype(np.float32)
+        self.classes = np.concatenate([shares[:1], members.sum(1)]).astype(np.float32)
+        self.members = members / np.maximum(members.sum(1), 1e-30)[:, None]
         self.weights = np.zeros((2, 1 << SLOT_BITS, CLASSES), np.float32)
         self.squares = np.full((2, 1 << SLOT_BITS), FIRST_SQUARE, np.float32)
 
@@ -191,15 +192,24 @@ class Model:
         place = tokens & ((1 << ID_BITS) - 1)
         for low in range(0, len(tokens), BATCH):
             x, y = features[:, low : low + BATCH], place[low : low + BATCH]
-            group, member = y % CLASSES, y // CLASSES
-            every = np.arange(len(y))
-            slots = _slots(x), _slots(x ^ (group.astype(np.uint32) + np.uint32(1)) * np.uint32(0x85EBCA77))
-            chance = _softmax(self.weights[0], slots[0], self.classes), _softmax(self.weights[1], slots[1], self.members[group])
-            yield np.log10(np.maximum(chance[0][every, group], 1e-30)) + np.log10(np.maximum(chance[1][every, member], 1e-30))
-            if learn:
-                for level, at in enumerate((group, member)):
-                    chance[level][every, at] -= 1
-                    _descend(self.weights[level], self.squares[level], slots[level], chance[level])
+            placed = np.flatnonzero(y)  # the others are alone in their class
+            member, group = np.divmod(y[placed] - 1, CLASSES - 1)
+            classes = np.zeros(len(y), np.int64)
+            classes[placed] = group + 1
+            inner = x[:, placed] ^ (group.astype(np.uint32) + np.uint32(1)) * np.uint32(0x85EBCA77)
+            logs = np.zeros(len(y))
+            for level, (rows, used, answer, bias) in enumerate(
+                ((np.arange(len(y)), x, classes, self.classes), (placed, inner, member, self.members[group]))
+            ):
+                if not len(rows):
+                    continue
+                slots, every = _slots(used), np.arange(len(rows))
+                chance = _softmax(self.weights[level], slots, bias)
+                logs[rows] += np.log10(np.maximum(chance[every, answer], 1e-30))
+                if learn:
+                    chance[every, answer] -= 1
+                    _descend(self.weights[level], self.squares[level], slots, chance)
+            yield logs
 
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estrella.llm import entropy_model as module
-from estrella.llm.entropy_model import CLASSES, MEMBERS, Model, Vocabulary, text_likelihood
+from estrella.llm.entropy_model import PLACES, Model, Vocabulary, text_likelihood
 from tests.llm.odd_rows import documents
 
 
@@ -54,10 +54,10 @@ def test_held_out_texts_are_likelier_than_by_counts(spark, monkeypatch, common):
 
 def test_chances_of_all_words_sum_to_one():
     rng = np.random.default_rng(3)
-    vocabulary = Vocabulary(np.arange(2000), rng.integers(1, 90, 2000), np.minimum(np.arange(2000), 1024) % 1024, 10**6, 3000)
+    vocabulary = Vocabulary(np.arange(2000), rng.integers(1, 90, 2000), np.arange(2000) * (np.arange(2000) <= PLACES), 10**6, 3000)
     model = Model(vocabulary.shares())
     model.weights += rng.normal(0, 1, model.weights.shape).astype(np.float32)
-    places = np.arange(CLASSES * MEMBERS, dtype=np.int32)
+    places = np.arange(PLACES + 1, dtype=np.int32)
     texts = np.stack([np.full_like(places, 7 << 10 | 5), places], axis=1).ravel()  # the same word before each
     logs = np.concatenate(list(model.batches(texts, np.arange(0, len(texts) + 1, 2), learn=False)))
     assert np.sum(10 ** logs[1::2]) == pytest.approx(1, abs=1e-4)
