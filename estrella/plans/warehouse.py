@@ -25,7 +25,8 @@ from estrella.functions.values import required_key, strict_timestamp
 from estrella.operators.dedupe import keep_first, keep_last
 from estrella.operators.joins import left_id_join
 from estrella.operators.keys import first_appearance_keys, number_by_order, resolve_key, sorted_sequence_keys
-from estrella.plans.staging import STAGING_DRIVERS, STAGING_SQL_CTES, STAGING_TABLES, LazyTables, staging_plans
+from estrella.plans.facts import ROWS, KeyedLookups
+from estrella.plans.staging import STAGING_DRIVERS, STAGING_SQL_CTES, STAGING_TABLES, LazyTables, empty_raw, staging_plans
 from estrella.sources.layers import (
     SKIPPED,
     WRITTEN,
@@ -237,6 +238,7 @@ FACTS: tuple[FactSpec, ...] = (
     ),
 )
 FACT_BY_NAME = {f.name: f for f in FACTS}
+FACT_DRIVERS = {STAGING_DRIVERS[f.source]: f for f in FACTS}
 
 
 def build_fact(df: DataFrame, spec: FactSpec, key_maps: dict[str, DataFrame], bridge: DataFrame | None) -> DataFrame:
@@ -266,33 +268,40 @@ WAREHOUSE_TABLES = tuple([d.name for d in DIMENSIONS] + ["dim_date"] + [f.name f
 
 
 class _KeyMaps:
-    """Key maps of the dimensions of one set of plans, built on use."""
+    """Key maps of the dimensions of one set of staged tables, built on use."""
 
-    def __init__(self, staged, raw: dict[str, DataFrame] | None):
-        self._staged, self._raw = staged, raw
+    def __init__(self, staged):
+        self._staged = staged
 
     def get(self, dim_name: str) -> DataFrame | None:
         """Keys follow first appearance, so the id column alone gives them."""
         spec = DIMENSION_BY_NAME[dim_name]
-        src = self._staged.get(spec.source) if self._raw is None else self._raw.get(STAGING_DRIVERS[spec.source])
-        if src is None or spec.id_col not in src.columns:
-            return None
-        return first_appearance_keys(src, spec.id_col, spec.key_col)
+        src = self._staged.get(spec.source)
+        return None if src is None or spec.id_col not in src.columns else first_appearance_keys(src, spec.id_col, spec.key_col)
 
 
 def warehouse_plans(staged, raw: dict[str, DataFrame] | None = None) -> LazyTables:
     """Warehouse tables (and ``order_bridge``) as lazy plans, built on use.
 
-    With ``raw``, dimension keys are taken from the ids of the raw tables
+    With ``raw``, the facts and the bridge are computed from the raw tables
     instead of the wider staged ones.
     """
+    if raw:
+        session = next(iter(raw.values())).sparkSession
+        raw = {t: empty_raw(session, t) for t in FACT_DRIVERS} | raw
+    lookups = None if raw is None else KeyedLookups(raw)
 
     def build(name: str, out: LazyTables) -> DataFrame | None:
-        maps = _KeyMaps(staged, raw)
         if name in DIMENSION_BY_NAME:
             spec = DIMENSION_BY_NAME[name]
             src = staged.get(spec.source)
             return None if src is None else build_dimension(src, spec)
+        if lookups is not None and name == "order_bridge":
+            return lookups.bridge().drop(ROWS)
+        if lookups is not None and name in FACT_BY_NAME:
+            spec, table = FACT_BY_NAME[name], STAGING_DRIVERS[FACT_BY_NAME[name].source]
+            return lookups.fact(raw[table], table, spec.key_col, spec.payload).drop(ORD)
+        maps = _KeyMaps(staged)
         orders = staged.get("stg_sales_order")
         if name == "dim_date":
             return None if orders is None else build_date_dimension(orders)

@@ -34,6 +34,14 @@ def test_plan_has_no_cartesian_or_python_nodes(spark, small_dir, query):
     assert not [b for b in BANNED if b in plan]
 
 
+@pytest.mark.parametrize("query", [warehouse.fact_sales_order, warehouse.fact_payments, warehouse.fact_sales_order_item])
+def test_facts_read_no_lookup_attributes(spark, small_dir, query):
+    """Lookups repeat and key the rows of a fact; their other columns are not read."""
+    plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    relations = [line for line in plan.splitlines() if "Project" in line]
+    assert not [c for c in ("first_name", "email", "city", "line1", "category_name", "list_price") if any(c in r for r in relations)]
+
+
 @pytest.mark.parametrize("query", [warehouse.dim_customer, warehouse.fact_payments, warehouse.order_bridge,
                                    sessions.linear_attribution, payments.payment_latency_by_method])
 def test_results_do_not_depend_on_partitions_or_broadcasts(spark, sf_dir, query):
