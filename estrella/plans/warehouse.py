@@ -86,12 +86,13 @@ DIMENSION_BY_NAME = {d.name: d for d in DIMENSIONS}
 DATE_CANDIDATES = ("created_at", "order_date", "ord_created_at", "created")
 
 
-def build_dimension(df: DataFrame, spec: DimensionSpec) -> DataFrame:
+def build_dimension(df: DataFrame, spec: DimensionSpec, keys: DataFrame | None = None) -> DataFrame:
     """First row per id, keyed 1..N by first appearance, id renamed, key first.
 
     Without an id column there is nothing to key or de-duplicate: the
     attributes are projected as they are.  A null id raises an error that
-    names the table and column.
+    names the table and column.  With ``keys``, the stored key map, ids keep
+    their key and each row its ordinal.
     """
     if spec.id_col not in df.columns:
         if spec.attributes is None:
@@ -104,11 +105,12 @@ def build_dimension(df: DataFrame, spec: DimensionSpec) -> DataFrame:
         attrs = [c for c in first.columns if c not in (spec.id_col, ORD)]
     else:
         attrs = existing(first, spec.attributes)
-    keyed = number_by_order(first, ORD, spec.key_col)
+    keyed = number_by_order(first, ORD, spec.key_col) if keys is None else first.join(keys, spec.id_col)
     return keyed.select(
         spec.key_col,
         required_key(spec.id_col, spec.source).alias(spec.natural_col),
         *attrs,
+        *([] if keys is None else [ORD]),
     )
 
 
