@@ -14,6 +14,7 @@ fresh folders below the shared work folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +24,8 @@ from estrella.operators.timejoin import event_instant, hour_start, micros_to_ntz
 from estrella.plans.nps import nps_counts, nps_score
 from estrella.plans.orders import ORDER_COLUMNS, first_names, raw
 from estrella.session import fresh_dir
-from estrella.sources.tables import RAW_SCHEMAS
-from estrella.streaming.sinks import UpsertLog
+from estrella.sources.tables import RAW_SCHEMAS, is_missing
+from estrella.streaming.sinks import EPOCH, UpsertLog
 from estrella.streaming.sources import ARRIVAL, arriving
 
 
@@ -114,19 +115,21 @@ def streaming_hourly_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return run_hourly_sessions(spark, raw_dir, out, ckpt)
 
 
-LATE_DELAY = "2 hours"
+LATE_DELAY = "24 hours"
 
 
 def run_late_session_drop(
     spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = LATE_DELAY, max_files: int | None = None
 ) -> DataFrame:
-    """Hourly session counts under an event-time watermark of ``delay``:
-    an hour is written once the watermark passes its end, and sessions that
-    arrive after that are discarded.  The state holds only open hours.
+    """Hourly session counts under an event-time watermark of ``delay``.
 
-    Spark judges a batch's rows against the watermark reached by the batch
-    before, so a late row is discarded from the batch after the watermark
-    passed its hour onwards."""
+    Once the watermark has passed an hour its count is final, and sessions that
+    arrive later are discarded.  Hours that are still open are in the result with
+    what has arrived so far; the state holds only these.
+
+    The watermark moves between batches, and Spark judges a batch's rows against
+    the one reached by the batch before.  A late row may therefore still count in
+    the batch that made it late and in the next."""
     sessions = (
         arriving(spark, source, "web_session", max_files)
         .drop(ARRIVAL)
@@ -137,17 +140,9 @@ def run_late_session_drop(
     counts = _hour_counts(sessions, F.window("__ts", "1 hour")).select(
         micros_to_ntz(F.unix_micros(F.col("hour_start.start"))).alias("hour_start"), "sessions", "identified", "anonymous"
     )
-    _drain(
-        counts.writeStream.outputMode("append").format("parquet").option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
-    return spark.read.schema("hour_start TIMESTAMP_NTZ, sessions BIGINT, identified BIGINT, anonymous BIGINT").parquet(out)
-
-
-def streaming_late_session_drop(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Hourly session counts that discard sessions arriving after the watermark."""
-    out, ckpt = _dirs(spark, "late-session-drop")
-    return run_late_session_drop(spark, raw_dir, out, ckpt)
+    sink = UpsertLog(out, ["hour_start"])
+    _drain(counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
+    return sink.read(spark, counts.schema)
 
 
 # ----------------------------------------------------------- payment status
@@ -335,6 +330,10 @@ def run_unpaid_orders(
     approved payment and its latest payment row.  A payment that arrives late
     therefore still withdraws its order.  An order is listed once its term
     has passed by the latest payment time seen so far.
+
+    ``<out>/orders`` keeps what is known of every order.  After each batch the
+    list as it then stands is written to ``<out>/unpaid``; the latest one, which
+    is returned, is read by :func:`unpaid_orders`.
     """
     version = F.struct(
         f"{ARRIVAL}.file", f"{ARRIVAL}.row", "customer_id", "total_amount", strict_timestamp("created_at").alias("ordered_at")
@@ -352,14 +351,33 @@ def run_unpaid_orders(
         .agg(F.max("version").alias("version"), F.min("approved_at").alias("approved_at"), F.max("seen_at").alias("seen_at"))
         .select("order_id", "version.customer_id", "version.total_amount", "version.ordered_at", "approved_at", "seen_at")
     )
-    sink = UpsertLog(out, ["order_id"])
-    _drain(state.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
-    latest = sink.read(spark, state.schema)
-    due = F.col("ordered_at") + F.expr(f"INTERVAL {term}")
-    late = F.col("approved_at").isNull() | (F.col("approved_at") > due)
-    return latest.where(late & (due <= latest.agg(F.max("seen_at")).scalar())).select(
-        "order_id", "customer_id", "total_amount", "ordered_at"
-    )
+    known = UpsertLog(f"{out}/orders", ["order_id"])
+
+    def update_list(batch: DataFrame, epoch_id: int) -> None:
+        known(batch, epoch_id)
+        latest = known.read(batch.sparkSession, batch.schema)
+        due = F.col("ordered_at") + F.expr(f"INTERVAL {term}")
+        late = F.col("approved_at").isNull() | (F.col("approved_at") > due)
+        unpaid = latest.where(late & (due <= latest.agg(F.max("seen_at")).scalar()))
+        unpaid = unpaid.select("order_id", "customer_id", "total_amount", "ordered_at")
+        unpaid.write.mode("overwrite").parquet(f"{out}/unpaid/{EPOCH}={epoch_id}")
+
+    _drain(state.writeStream.outputMode("update").foreachBatch(update_list).option("checkpointLocation", checkpoint))
+    return unpaid_orders(spark, out)
+
+
+def unpaid_orders(spark: SparkSession, out: str) -> DataFrame:
+    """The current list of unpaid orders below ``out``."""
+    schema = "order_id BIGINT, customer_id BIGINT, total_amount DOUBLE, ordered_at TIMESTAMP_NTZ"
+    try:
+        lists = spark.read.schema(f"{schema}, {EPOCH} BIGINT").parquet(f"{out}/unpaid")
+    except AnalysisException as err:
+        if is_missing(err):
+            return spark.createDataFrame([], schema)
+        raise
+    # An empty list still has its folder.  Those of earlier lists are not read.
+    epochs = [int(file.split(f"{EPOCH}=")[1].split("/")[0]) for file in lists.inputFiles()]
+    return lists.where(F.col(EPOCH) == max(epochs, default=-1)).drop(EPOCH)
 
 
 def streaming_unpaid_orders(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import defaultdict
+import random
 import time
 
 import pyarrow.parquet as pq
@@ -107,29 +109,37 @@ def test_session_enrichment_once_per_session(spark, sf_dir, workdir):
     assert_same_rows(got, duck_for(sf_dir).execute(sql).fetchdf())
 
 
-def test_late_sessions_are_dropped_after_the_watermark(spark, sf_dir, workdir):
-    import pyarrow.compute as pc
-
-    table = pq.read_table(f"{sf_dir}/web_session.parquet")
-    cut = pc.max(table["started_at"]).as_py().replace(month=1, day=1)
-    fresh = table.filter(pc.greater_equal(table["started_at"], cut))
-    late = table.filter(pc.less(table["started_at"], cut))
-    folder = os.path.join(workdir, "arriving")
-    os.makedirs(folder)
-    now = time.time()
-    # Spark judges late rows against the watermark of the previous batch, so
-    # the fresh rows arrive in two files before the late ones.
-    half = fresh.num_rows // 2
-    for i, part in enumerate([fresh.slice(0, half), fresh.slice(half), late]):
-        path = os.path.join(folder, f"web_session-{i:03d}.parquet")
-        pq.write_table(part, path)
-        os.utime(path, (now - 100 + i, now - 100 + i))
-    got = jobs.run_late_session_drop(spark, folder, f"{workdir}/out", f"{workdir}/ckpt", max_files=1)
-    rows = got.collect()
-    assert rows, "closed hours are written"
-    assert all(r.hour_start >= cut for r in rows)
-    assert all(r.sessions == r.identified + r.anonymous for r in rows)
-    assert sum(r.sessions for r in rows) <= fresh.num_rows
+def test_late_sessions_are_dropped_after_the_watermark(spark, workdir):
+    """Every hour's count lies between that of a watermark that moves with each
+    row and that of one that moves two batches later."""
+    rng, start = random.Random(4), dt.datetime(2024, 3, 1)
+    # Made-up sessions: mostly in order, some up to three days late, some sent twice.
+    rows = [(i, None, start + dt.timedelta(minutes=11 * i - rng.choice([0, 0, 0, 900, 4000])), None, "ad", "pc") for i in range(1200)]
+    rows = [row for row in rows for _ in range(rng.choice([1, 1, 1, 2]))]
+    size = -(-len(rows) // 10)
+    for low in range(0, len(rows), size):
+        part = spark.createDataFrame(rows[low : low + size], RAW_SCHEMAS["web_session"])
+        part.coalesce(1).write.mode("append").parquet(f"{workdir}/web_session")
+
+    def counted(seen_before):
+        """Sessions per hour that aren't late given the first ``seen_before(i)`` rows."""
+        greatest = [start - dt.timedelta(days=99)]
+        for row in rows:
+            greatest.append(max(greatest[-1], row[2]))
+        hours = defaultdict(set)
+        for i, row in enumerate(rows):
+            hour = row[2].replace(minute=0)
+            if greatest[seen_before(i)] - dt.timedelta(hours=24) < hour + dt.timedelta(hours=1):
+                hours[hour].add(row[0])
+        return {hour: len(ids) for hour, ids in hours.items()}
+
+    got = jobs.run_late_session_drop(spark, workdir, f"{workdir}/out", f"{workdir}/ckpt", max_files=1)
+    got = {r.hour_start: r.sessions for r in got.collect()}
+    least, most = counted(lambda i: i), counted(lambda i: max(0, i // size - 1) * size)
+    assert least.keys() <= got.keys() <= most.keys()
+    assert all(least.get(hour, 0) <= n <= most[hour] for hour, n in got.items())
+    assert max(r[2] for r in rows).replace(minute=0) in got  # an hour still open
+    assert sum(got.values()) < len({r[0] for r in rows})
 
 
 def test_unpaid_orders_follow_late_payments_across_restarts(spark, sf_dir, workdir):
@@ -160,3 +170,4 @@ def test_unpaid_orders_by_hand(spark, workdir):
         spark.createDataFrame(data, RAW_SCHEMAS[name]).coalesce(1).write.parquet(f"{workdir}/raw/{name}")
     got = jobs.run_unpaid_orders(spark, f"{workdir}/raw", f"{workdir}/out", f"{workdir}/ckpt")
     assert sorted(r.order_id for r in got.collect()) == [2, 3, 5]
+    assert sorted(r.order_id for r in jobs.unpaid_orders(spark, f"{workdir}/out").collect()) == [2, 3, 5]
