@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import lru_cache
@@ -39,12 +40,17 @@ END = 2
 RANKS = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+LONG_GAP = re.compile(r"\s{10000}")
+"""Blanks in a row that the quick splitter, which looks back over them, cannot take."""
+VOCABULARY = "byte_bpe_50k.json"
 ROUNDS = 300
 """Price updates of the linear program, at most."""
 RATE = 1.0
 """How fast the price of a length falls as it gets covered."""
 PORTION = 0.5
 """Part of a length's pieces that one configuration may use in one round."""
+LEAST_USES = (1, 2, 3, 5, 8, 20, 50, 200)
+"""Roundings to try: whole uses from which on a configuration is kept."""
 PIECES_PER_BLOCK = 1 << 14
 """Pieces of one length that are numbered together."""
 
@@ -58,6 +64,20 @@ def encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=2)
+def slow_encoding(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """The ids of a text, by the quick splitter where it can take the text."""
+    if LONG_GAP.search(text):
+        return np.array(slow_encoding(os.path.join(folder, VOCABULARY)).encode(text, add_special_tokens=False).ids)
+    return encoding(os.path.join(folder, RANKS)).encode_to_numpy(text, allowed_special="all")
+
+
 def cut(n: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
     """Start and length of the pieces of ``n`` tokens; only the first may be short."""
     first = n if n <= capacity else n % capacity or capacity
@@ -73,10 +93,10 @@ def token_pieces(tokenizer_dir: str | None = None, capacity: int = CAPACITY, kee
 
     @F.arrow_udf(f"array<struct<start:bigint,length:bigint,ids_crc32:bigint{ids}>>")
     def pieces(text: pa.Array) -> pa.Array:
-        encoder = encoding(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
+        folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
         rows = []
         for one in text:
-            tokens = np.append(encoder.encode_to_numpy(one.as_py() or "", allowed_special="all"), END).astype("<u4")
+            tokens = np.append(token_ids(one.as_py() or "", folder), END).astype("<u4")
             rows.append([
                 {"start": a, "length": n, "ids_crc32": zlib.crc32(tokens[a : a + n].tobytes())}
                 | ({"ids": tokens[a : a + n].astype(np.int32)} if keep_ids else {})
@@ -150,15 +170,20 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], in
 def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[dict[int, int], int]]:
     """Contents (length to times) and numbers of the sequences that hold
     exactly the pieces in ``counts``, indexed by length."""
-    left, plan = counts.astype(np.int64).copy(), []
-    for content, share in configurations(left, capacity).most_common():
-        number = min(int(share + 1e-6), *(int(left[n]) // times for n, times in content))
-        if number:
-            plan.append((dict(content), number))
-            for n, times in content:
-                left[n] -= number * times
-    # Few pieces leave the linear program little to say.
-    return min(plan + best_fit(left, capacity), best_fit(counts, capacity), key=lambda p: sum(n for _, n in p))
+    shares, best = configurations(counts.astype(np.int64), capacity).most_common(), None
+    # Configurations used a few times only may be worth less than a free hand with their pieces.
+    for least in LEAST_USES:
+        left, plan = counts.astype(np.int64).copy(), []
+        for content, share in shares:
+            number = min(int(share + 1e-6), *(int(left[n]) // times for n, times in content))
+            if number >= least or number and not plan:
+                plan.append((dict(content), number))
+                for n, times in content:
+                    left[n] -= number * times
+        plan += best_fit(left, capacity)
+        if best is None or sum(n for _, n in plan) < sum(n for _, n in best):
+            best = plan
+    return best
 
 
 def places(plan: list[tuple[dict[int, int], int]]):

@@ -65,6 +65,8 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark):
     # Made-up texts with characters that split patterns treat differently.
     tricky = ["<|endoftext|> a", "it's  \u0085 x y  z", "a\r\n\r\n b　​", "١٢٣ Ⅷ ½", "\x1c\x1d᠎ end ", "é́'S"]
     docs = docs.unionByName(spark.createDataFrame([(200 + i, t) for i, t in enumerate(tricky)], "doc_id long, text string"), allowMissingColumns=True)
+    gaps = [" " * 1_000_000, "a" + "\t" * 300_000 + "b", " \n" * 100_000]
+    docs = docs.unionByName(spark.createDataFrame([(300 + i, t) for i, t in enumerate(gaps)], "doc_id long, text string"), allowMissingColumns=True)
     want = defaultdict(int)
     for doc_id, text in docs.select("doc_id", "text").collect():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
