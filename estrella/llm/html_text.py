@@ -43,6 +43,14 @@ EXAMPLES = (
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0), (6, 1.0, 45, 0.0, 6, 1.0, 0, 0, 0), (9, 0.9, 6, 1.0, 50, 0.0, 0, 0, 0),
     (30, 0.8, 25, 0.9, 20, 0.7, 0, 0, 0), (3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0), (4, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0),
     (60, 0.9, 4, 1.0, 30, 0.0, 0, 0, 0), (2, 0.0, 1, 1.0, 1, 0.0, 0, 0, 0), (5, 0.6, 50, 0.0, 40, 0.0, 0, 0, 0),
+    (3, 1.0, 60, 0.0, 90, 0.0, 1, 0, 1), (1, 1.0, 0, 0.0, 120, 0.0, 1, 0, 1), (4, 0.8, 70, 0.0, 55, 0.0, 1, 0, 1),
+    # Outside an article, short blocks are told by what is around them.
+    (2, 0.0, 60, 0.0, 55, 0.0, 0, 0, 1), (1, 0.0, 80, 0.0, 70, 0.1, 0, 0, 1), (3, 0.0, 25, 0.0, 90, 0.0, 0, 0, 1),
+    (2, 0.0, 0, 0.0, 45, 0.0, 0, 0, 1), (4, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1), (3, 0.0, 40, 0.0, 0, 0.0, 0, 0, 1),
+    (1, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0), (2, 1.0, 60, 0.0, 1, 1.0, 0, 0, 0), (1, 1.0, 80, 0.0, 0, 0.0, 0, 0, 0),
+    (3, 1.0, 0, 0.0, 50, 0.0, 0, 0, 0), (4, 1.0, 40, 0.0, 60, 0.0, 0, 0, 0), (1, 1.0, 2, 0.0, 1, 0.0, 0, 0, 0),
+    (18, 0.0, 1, 1.0, 1, 1.0, 0, 0, 1), (26, 0.1, 3, 1.0, 0, 0.0, 0, 0, 1), (45, 0.0, 2, 1.0, 3, 1.0, 0, 0, 1),
+    (9, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (11, 0.0, 1, 1.0, 2, 1.0, 0, 0, 0), (7, 0.0, 4, 1.0, 1, 1.0, 0, 0, 0),
 )
 
 RAW = "script|style|title|noscript|textarea|iframe"
@@ -60,7 +68,13 @@ SITE_WORDS = frozenset(
     "pagination popup promo recommended related replies respond share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
-"""Words in an element's class, id or role that mark a part of the site."""
+"""Words in an element's class, id or role that can mark a part of the site."""
+PLACE_WORDS = frozenset(
+    "area bar block bottom box container content fixed float footer global header inner item items left list main menu outer page panel "
+    "post primary right row secondary section site slot sticky text thread title top unit wrap wrapper".split()
+)
+"""Words that may stand beside them.  With any other word, as in
+``social-science-article``, a name says nothing about the site."""
 WITH_ARTICLES = frozenset("aside comment comments disqus recommended related replies respond sidebar widget".split())
 """Site parts that may hold elements called article."""
 
@@ -82,18 +96,19 @@ def _site_part(tag: str, more: str, in_article: bool) -> str | None:
     if not more or tag in ("html", "body", "main"):
         return None
     for value in _NAMES.findall(more):
-        names = [w.lower() for w in _WORD.findall(value)]
-        for before, name in zip(["", *names], names):
-            if name in SITE_WORDS and before not in ("has", "with", "no") and not (in_article and name == "header"):
-                return name
+        for one in value.strip("\"'").split():
+            names = [w.lower() for w in _WORD.findall(one)]
+            marks = [w for w in names if w in SITE_WORDS and not (in_article and w == "header")]
+            if marks and all(w in SITE_WORDS or w in PLACE_WORDS for w in names):
+                return marks[0]
     return None
 
 
 def blocks(page: str) -> list[tuple[str, int, int, int, int]]:
     """The text blocks of a page: text, words, words in links, in an article,
     in a site part."""
-    found, text, link_words, opened = [], [], 0, Counter()
-    stack: list[tuple[str, bool, str | None]] = [("", False, None)]  # tag, in an article, site part
+    found, text, link_words, opened, forms = [], [], 0, Counter(), 0
+    stack: list[tuple[str, bool, str | int | None]] = [("", False, None)]  # tag, in an article, site part or number of the form
     unshown: list[tuple] = []  # for each open unshown element, what was there before it
 
     def close(tag: str, ended: bool = False) -> None:
@@ -117,7 +132,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int, int]]:
         words = "".join(text).split()
         if words:
             _, article, part = stack[-1]
-            found.append((" ".join(words), len(words), min(link_words, len(words)), int(article), int(part is not None)))
+            found.append((" ".join(words), len(words), min(link_words, len(words)), int(article), part))
         text, link_words = [], 0  # a new list: an unshown element may go back to the old one
 
     def show(piece: str) -> None:
@@ -159,11 +174,20 @@ def blocks(page: str) -> list[tuple[str, int, int, int, int]]:
             continue
         if tag in ("article", "main") and part not in WITH_ARTICLES:
             article, part = True, None  # an unclosed part of the site ends here
-        stack.append((tag, article, part or _site_part(tag, token["more"] or "", article)))
+        if part is None or isinstance(part, int):
+            part = _site_part(tag, token["more"] or "", article) or part
+            if part == "form" and tag == "form":
+                part = forms = forms + 1
+        stack.append((tag, article, part))
         opened[tag] += 1
     show(page[at:])
     flush()
-    return found
+    # A form around most of the page is no form to fill in.
+    inside = Counter()
+    for _, words, _, _, part in found:
+        inside[part] += words
+    around = {part for part, words in inside.items() if isinstance(part, int) and 2 * words > inside.total()}
+    return [(*block, int(part is not None and part not in around)) for *block, part in found]
 
 
 def grow(rows: np.ndarray, labels: np.ndarray):

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from estrella.llm.html_text import extract_text, main_text
+from estrella.llm.html_text import FEATURES, extract_text, main_text, trained_tree
 
 # A page made up for the test.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
@@ -22,6 +22,31 @@ def test_pages_without_an_article_are_told_by_their_blocks():
     assert main_text(page) == "\n\n".join(["A short title for it", text.strip(), text.strip()])
 
 
+def test_names_and_forms_do_not_hide_whole_texts():
+    text = ("plain words of a longer text " * 8).strip()
+    links = "<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>"
+    for name in ("social-science-article", "ad-hoc-report", "has-sidebar", "no-comments", "form-follows-function"):
+        assert main_text(f"{links}<div class='{name}'><p>{text}</p></div>{links}") == text, name
+    for name in ("ad", "comment-list", "cookieNotice", "x related-posts sidebar"):
+        assert main_text(f"<p>{text}</p><div class='{name}'><p>{text}</p></div>") == text, name
+    page = f"<body><form action=x><nav>{links}</nav><h2>A title</h2><p>{text}</p><p>{text}</p><div id=footer>Imprint and contact</div></form>"
+    assert main_text(page) == "\n\n".join(["A title", text, text])
+    assert main_text(f"<p>{text}</p><form><p>Your name and address, please</p></form>") == text
+
+
+def test_neighbours_tell_short_blocks():
+    text = ("plain words of a longer text " * 8).strip()
+    assert main_text(f"<p>{text}</p><p>So be it</p><p>{text}</p>") == f"{text}\n\nSo be it\n\n{text}"
+    assert main_text(f"<ul><li><a>One</a></ul><p>So be it</p><ul><li><a>Two</a></ul><p>{text}</p>") == text
+
+    assert main_text(f"<article><p><a href=x>Read on</a></p><p>{text} {text}</p></article>") == f"Read on\n\n{text} {text}"
+
+    def features(node):
+        return {FEATURES[node[0]]} | features(node[2]) | features(node[3]) if isinstance(node, tuple) else set()
+
+    assert {f for f in features(trained_tree()) if f.endswith(("before", "after"))}
+
+
 def test_elements_named_like_unshown_ones_are_shown():
     for tag in ("svg-icon", "button-group", "select-menu", "template-part", "title-bar", "script-note"):
         assert main_text(f"<article><p>One <{tag}>two</{tag}> three.</p><p>Four.</p></article>") == "One two three.\n\nFour."
