@@ -15,7 +15,7 @@ shared storage (``file:``, ``hdfs:``, ``s3:``, ``gs:``).  Every attempt of a
 task writes a file of its own name, and only the files of finished tasks are
 listed; a lost executor leaves at most an unlisted file behind.
 
-Null payloads are empty, null addresses are left out.  Repeated rows are
+Null payloads are empty, null addresses stand as ``urn:x-unknown``.  Repeated rows are
 written as often as they occur.
 """
 
@@ -26,6 +26,8 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +40,8 @@ LEAST_REPEATED = 100
 """Bytes of payload below which a record is always written whole."""
 RANGE_BYTES = 32 << 20
 CHUNK = 1 << 18
+RECORD, NO_URL = "urn:x-record:", "urn:x-unknown"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELDS = "record_id string, record_type string, url string, refers_to string, payload binary, payload_bytes long, payload_digest string"
 
 
@@ -68,15 +72,25 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     )
 
 
-def member(record: dict) -> bytes:
-    """A record as a gzip member."""
+def _uri(record_id: str | None) -> str | None:
+    return record_id and f"<{RECORD}{quote(record_id, safe='')}>"
+
+
+def _id(uri: str | None) -> str | None:
+    return uri and unquote(uri[1:-1].removeprefix(RECORD))
+
+
+def member(record: dict, date: str) -> bytes:
+    """A record as a gzip member; ``date`` is when it was written."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {record['payload_bytes']}\r\n\r\n"
     block = http.encode() + record["payload"]
     fields = {
         "WARC-Type": record["record_type"],
-        "WARC-Record-ID": record["record_id"],
-        "WARC-Refers-To": record["refers_to"],
-        "WARC-Target-URI": record["url"],
+        "WARC-Record-ID": _uri(record["record_id"]),
+        "WARC-Date": date,
+        "WARC-Profile": SAME_PAYLOAD if record["record_type"] == "revisit" else None,
+        "WARC-Refers-To": _uri(record["refers_to"]),
+        "WARC-Target-URI": NO_URL if record["url"] is None else record["url"],
         "WARC-Payload-Digest": f"sha256:{record['payload_digest']}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
@@ -90,6 +104,7 @@ def member(record: dict) -> bytes:
 def write_warc(records: DataFrame, folder: str) -> DataFrame:
     """Write records below ``folder``, a file for each task; returns the stored
     list of files ``(path, bytes)``."""
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(folder)
@@ -98,7 +113,7 @@ def write_warc(records: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 file = file or system.open_output_stream(f"{root}/{name}", compression=None)
-                file.write(member({k: batch.column(k)[i].as_py() for k in batch.schema.names}))
+                file.write(member({k: batch.column(k)[i].as_py() for k in batch.schema.names}, date))
         if file:
             file.close()
             size = system.get_file_info(f"{root}/{name}").size
@@ -148,10 +163,10 @@ def parse(record: bytes) -> dict:
     http, _, payload = block.partition(b"\r\n\r\n")
     whole = fields["WARC-Type"] != "revisit"
     return {
-        "record_id": fields["WARC-Record-ID"],
+        "record_id": _id(fields["WARC-Record-ID"]),
         "record_type": fields["WARC-Type"],
-        "url": fields.get("WARC-Target-URI"),
-        "refers_to": fields.get("WARC-Refers-To"),
+        "url": None if fields["WARC-Target-URI"] == NO_URL else fields["WARC-Target-URI"],
+        "refers_to": _id(fields.get("WARC-Refers-To")),
         "payload": payload,
         "payload_bytes": len(payload) if whole else int(re.search(rb"Content-Length: (\d+)", http)[1]),
         "payload_digest": hashlib.sha256(payload).hexdigest() if whole else fields["WARC-Payload-Digest"].removeprefix("sha256:"),
