@@ -36,7 +36,7 @@ def import_csv(
 
     def load(name: str) -> DataFrame:
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_table(tables[name].orderBy(ORD).drop(ORD), path)
+        write_table(tables[name].sortWithinPartitions(ORD).drop(ORD), path)  # the reader's partitions are in order
         return filled_columns(spark.read.parquet(path), files.get(name, name))
 
     reports = run_concurrently([lambda name=name: load(name) for name in tables])

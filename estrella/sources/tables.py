@@ -16,10 +16,12 @@ import re
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
+from estrella.sources.csv_splits import csv_records
+
 ORD = "_ord"
 
 # Row positions inside one file use the low 40 bits of ``_ord``; the file's
@@ -137,48 +139,35 @@ EMPTY_MARK = "\u0001"
 
 # CSV raw files: one header row, comma separated, quotes doubled inside
 # quoted fields, empty field for null; any other text (such as NA) is kept.
-CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
+CSV_FIELD_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
     "emptyValue": EMPTY_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "mode": "FAILFAST",
 }
+CSV_OPTIONS = {**CSV_FIELD_OPTIONS, "header": "true", "encoding": "UTF-8", "multiLine": "true"}
 
 
-def with_split_order(df: DataFrame, ord_col: str = ORD) -> DataFrame:
-    """Append the file-order ordinal to a scan without ``row_index`` (CSV).
+def _split_csv(table: DataFrame, path: str, ord_col: str = ORD) -> DataFrame:
+    """The rows of ``table``, a CSV scan of ``path``, read split by split.
 
-    Within one file split, rows are read in file order and Spark's row id
-    (``monotonically_increasing_id``) counts them; a small table of splits
-    (one row per split: first row id and row count) gives each split's
-    offset inside its file.  The ordinal is then the file's rank by name
-    (high bits) plus the row's exact position in the file.
-    """
-    files = sorted({_normalise_path(f) for f in df.inputFiles()})
-    tagged = df.select(
-        "*",
+    All columns are text.  ``ord_col`` orders rows by file name, then by line."""
+    spark = table.sparkSession
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
         _normalise_col(F.col("_metadata.file_path")).alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__rid"),
     )
-    splits = tagged.groupBy("__file", "__block").agg(
-        F.min("__rid").alias("__rid0"), F.count(F.lit(1)).alias("__rows")
-    )
-    earlier = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = _file_ranks(df.sparkSession, files).withColumnRenamed("_file_path", "__file")
-    splits = splits.join(ranks, "__file").select(
-        "__file", "__block", "__rid0",
-        (F.shiftleft(F.col("_file_rank"), ROW_BITS) + F.coalesce(F.sum("__rows").over(earlier), F.lit(0))).alias("__base"),
-    )
-    out = tagged.join(splits, ["__file", "__block"])
-    out = out.withColumn(ord_col, F.col("__base") + F.col("__rid") - F.col("__rid0"))
-    return out.drop("__file", "__block", "__rid", "__rid0", "__base")
+    files = sorted({_normalise_path(f) for f in table.inputFiles()})
+    ranks = _file_ranks(spark, files).withColumnRenamed("_file_path", "__file")
+    fields = ", ".join(f"c{i} STRING" for i in range(len(table.columns)))
+    row = F.from_csv("record", fields, CSV_FIELD_OPTIONS).alias("row")
+    rows = csv_records(lines, ranks, ROW_BITS, ord_col).select(ord_col, row)
+    return rows.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(table.columns)], ord_col)
 
 
 def _typed_from_text(df: DataFrame, schema: str, table: str) -> DataFrame:
@@ -249,8 +238,8 @@ def read_table(
                 continue
             raise
         if fmt == "csv":
-            if ordered:
-                df = with_split_order(df)
+            df = _split_csv(df, path)
+            df = df if ordered else df.drop(ORD)
             return _typed_from_text(df, schema, name) if schema is not None else df
         if ordered:
             df = with_file_order(df)
