@@ -39,9 +39,14 @@ def byte_letters() -> dict[int, str]:
 
 
 class LongestMatch:
-    """The automaton over a vocabulary that holds every single character used."""
+    """The automaton over a vocabulary, for texts of the characters ``alphabet``.
 
-    def __init__(self, vocabulary):
+    Each of these, and each character of a token, must be a token of its own."""
+
+    def __init__(self, vocabulary, alphabet):
+        missing = set(alphabet).union(*vocabulary) - set(vocabulary)
+        if missing:
+            raise ValueError(f"the vocabulary lacks the characters {sorted(missing)}")
         branch: list[dict[str, int]] = [{}]
         token = [False]
         for piece in vocabulary:
@@ -85,7 +90,8 @@ class LongestMatch:
 def _automaton(path: str) -> tuple[LongestMatch, dict[int, str], dict[str, int]]:
     with open(path, encoding="utf-8") as file:
         vocabulary = json.load(file)["model"]["vocab"]
-    return LongestMatch(vocabulary), byte_letters(), {}
+    letters = byte_letters()
+    return LongestMatch(vocabulary, letters.values()), letters, {}
 
 
 def token_count(tokenizer_dir: str | None = None):
