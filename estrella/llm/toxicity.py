@@ -4,8 +4,12 @@ A word is the sum of three hashed embeddings: of the word and of its first
 four and five letters, so that inflected forms of an insult are known by their
 stem.  Filters one, two and three words wide slide over the text, each keeps
 its strongest answer anywhere in it (max pooling), and a logistic layer turns
-these into a score.  The network is trained in numpy on a bounded sample of
-labelled documents; scoring runs where the documents are.
+these into a score.
+
+All labelled documents are learned from.  Word counts over them give every
+known word its first embedding.  Blocks of documents then train the same first
+network side by side, and each weight is the average over the blocks that
+changed it.  Only weights reach the driver; their number is bounded.
 
 A score depends on the text alone.  Beside the score's own limit of 0.5, each
 language has a threshold calibrated on labelled documents that were not
@@ -17,6 +21,8 @@ a null label are not trained on.  Repeated rows are scored alike.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +30,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estrella.llm.tables import words
+from estrella.llm.tables import stored, words
 
-MAX_LABELLED = 3000
-"""Labelled documents that are learned from, at most, half of them toxic; a
-fifth of them calibrates the thresholds."""
+BLOCK_DOCS = 4096
+"""Labelled documents, about, that one network learns from."""
+SPARE = 5
+"""One in so many labelled documents calibrates the thresholds instead."""
 LEAST_DOCS = 3
 """Labelled documents in which a hashed word must occur to get an embedding."""
 LEAST_TOXIC = 20
@@ -36,6 +43,9 @@ LEAST_TOXIC = 20
 SIZE, WIDTHS, FILTERS = 8, (1, 2, 3), 4
 SLOTS = 1 << 20
 EPOCHS, BATCH, STEP = 6, 64, 0.1
+FINE = float(1 << 32)
+"""Changes of weights are summed as whole numbers of this fraction, so that the
+order of the blocks does not matter."""
 
 
 def with_word_keys(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -61,7 +71,42 @@ class Network:
     filters: list[np.ndarray]  # per width: (width, SIZE, FILTERS)
     bias: np.ndarray
     output: np.ndarray
-    constant: float
+    constant: np.ndarray  # one number
+
+    @staticmethod
+    def first(known: np.ndarray, docs: np.ndarray, bad: np.ndarray, n: int, n_bad: int) -> Network:
+        """An untrained network: each known word occurs in ``docs`` of ``n``
+        texts, of which ``bad`` of ``n_bad`` are toxic."""
+        rng = np.random.default_rng(1)
+        embedding = rng.normal(0, 0.01, (len(known) + 1, SIZE))
+        embedding[0] = 0
+        # The first coordinate starts as how much oftener the word is in toxic texts.
+        more = np.log((bad + 0.5) / max(1, n_bad)) - np.log((docs - bad + 0.5) / max(1, n - n_bad))
+        embedding[1:, 0] = np.clip(more, -4, 4) / 4
+        filters = [rng.normal(0, 0.1, (w, SIZE, FILTERS)) for w in WIDTHS]
+        for f in filters:
+            f[:, 0] = np.abs(f[:, 0]) + 1 / len(f)
+        units = FILTERS * len(WIDTHS)
+        return Network(known.astype(np.int32), embedding, filters, np.zeros(units), np.full(units, 0.3), np.array([-2.0]))
+
+    def dense(self) -> list[np.ndarray]:
+        """All weights but the embeddings."""
+        return [*self.filters, self.bias, self.output, self.constant]
+
+    def weights(self) -> np.ndarray:
+        """All weights in rows of ``SIZE``, embeddings first."""
+        flat = np.concatenate([w.ravel() for w in self.dense()])
+        return np.concatenate([self.embedding, np.pad(flat, (0, -len(flat) % SIZE)).reshape(-1, SIZE)])
+
+    def add(self, rows: np.ndarray, change: np.ndarray) -> None:
+        """Change some rows of ``weights()``."""
+        total = self.weights()
+        total[rows] += change
+        self.embedding[:] = total[: len(self.embedding)]
+        flat = total[len(self.embedding) :].ravel()
+        for w in self.dense():
+            w[...] = flat[: w.size].reshape(w.shape)
+            flat = flat[w.size :]
 
     def lookup(self):
         """Slots by the low bits of a hash.  Of words that share a slot the
@@ -74,9 +119,6 @@ class Network:
     def scorer(self):
         """A function from ``(n, 3)`` hashes and the start of each text to scores."""
         slots, known = self.lookup()
-        # Every filter's answer to every embedding, computed once.
-        answers = [[self.embedding @ part for part in f] for f in self.filters]
-
         def score(keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
             best = np.zeros((len(lengths), len(self.bias)))
             filled = np.flatnonzero(lengths)
@@ -85,11 +127,12 @@ class Network:
                 rows[known[rows] != keys] = 0
                 ends = np.cumsum(lengths[filled])
                 starts = ends - lengths[filled]
-                for k, parts in enumerate(answers):
-                    total = parts[0][rows].sum(1)
+                x = sum(self.embedding.take(rows[:, i], 0) for i in range(3))
+                for k, parts in enumerate(self.filters):
+                    total = x @ parts[0]
                     for ahead, part in enumerate(parts[1:], 1):
                         shifted = np.zeros_like(total)
-                        shifted[:-ahead] = part[rows[ahead:]].sum(1)
+                        shifted[:-ahead] = x[ahead:] @ part
                         for back in range(1, ahead + 1):  # a filter does not look into the next text
                             shifted[np.maximum(ends - back, starts)] = 0
                         total += shifted
@@ -100,86 +143,89 @@ class Network:
         return score
 
 
-def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 1) -> Network:
-    """Fit the network to texts given as ``(words, 3)`` hashes."""
-    seen = [np.unique(t) for t in texts]
-    keys, at = np.unique(np.concatenate([*seen, np.empty(0, np.int32)]), return_inverse=True)
-    label = np.repeat(toxic, [len(s) for s in seen])
-    docs, bad = np.bincount(at, minlength=len(keys)), np.bincount(at, label, minlength=len(keys))
-    often = docs >= LEAST_DOCS
-    known, docs, bad = keys[often].astype(np.int32), docs[often], bad[often]
-    rng = np.random.default_rng(seed)
-    embedding = rng.normal(0, 0.01, (len(known) + 1, SIZE))
-    embedding[0] = 0
-    # The first coordinate starts as how much oftener the word is in toxic texts.
-    n, n_bad = max(1, len(toxic) - toxic.sum()), max(1, toxic.sum())
-    embedding[1:, 0] = np.clip(np.log((bad + 0.5) / n_bad) - np.log((docs - bad + 0.5) / n), -4, 4) / 4
-    filters = [rng.normal(0, 0.1, (w, SIZE, FILTERS)) for w in WIDTHS]
-    for f in filters:
-        f[:, 0] = np.abs(f[:, 0]) + 1 / len(f)
-    net = Network(known, embedding, filters, np.zeros(FILTERS * len(WIDTHS)), np.full(FILTERS * len(WIDTHS), 0.3), -2.0)
-
-    if not len(known):
+def train(texts: list[np.ndarray], toxic: np.ndarray, start: Network | None = None, share: float | None = None) -> Network:
+    """Fit a network to texts given as ``(words, 3)`` hashes.
+
+    Training goes on from ``start``, in place; without it a first network is
+    made from the texts.  ``share`` is the part of toxic texts among all that are
+    learned from; both labels weigh the same."""
+    net = start
+    if net is None:
+        seen = [np.unique(t) for t in texts]
+        keys, at = np.unique(np.concatenate([*seen, np.empty(0, np.int32)]), return_inverse=True)
+        docs = np.bincount(at, minlength=len(keys))
+        bad = np.bincount(at, np.repeat(toxic, [len(s) for s in seen]), minlength=len(keys))
+        often = docs >= LEAST_DOCS
+        net = Network.first(keys[often], docs[often], bad[often], len(toxic), int(toxic.sum()))
+    if not len(net.known) or not len(texts):
         return net
-    rows = []  # embeddings of each text's words
+    share = float(np.mean(toxic)) if share is None else share
+    weight = np.where(toxic > 0, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9)) if 0 < share < 1 else np.ones(len(toxic))
+    rows = []  # embeddings of each text's words; what follows a text counts as zero
+    gap = np.zeros((max(WIDTHS) - 1, 3), np.int32)
     for text in texts:
-        place = np.minimum(np.searchsorted(known, text), len(known) - 1)
-        rows.append(np.where(known[place] == text, place + 1, 0).astype(np.int32))
-    params = [net.embedding, *net.filters, net.bias, net.output]
-    squares = [np.full_like(p, 1e-6) for p in params]
-    square = 1e-6
+        place = np.minimum(np.searchsorted(net.known, text), len(net.known) - 1)
+        rows.append(np.concatenate([np.where(net.known[place] == text, place + 1, 0).astype(np.int32), gap]))
+    lengths = np.array([len(r) for r in rows])
+    rng = np.random.default_rng(1)
+    params = net.dense()
+    squares = [np.full_like(p, 1e-6) for p in [net.embedding, *params]]
     for _ in range(EPOCHS):
         order = rng.permutation(len(texts))
         for low in range(0, len(order), BATCH):
-            grads = [np.zeros_like(p) for p in params[1:]]
-            touched, slopes, constant = [], [], 0.0
-            for doc in order[low : low + BATCH]:
-                own = rows[doc]
-                x = np.concatenate([net.embedding[own].sum(1), np.zeros((max(WIDTHS) - 1, SIZE))])
-                best, where = np.zeros(len(net.bias)), np.full(len(net.bias), -1)
-                for k, f in enumerate(net.filters):
-                    if len(own):
-                        total = sum(x[j : j + len(own)] @ f[j] for j in range(len(f)))
-                        span = slice(k * FILTERS, (k + 1) * FILTERS)
-                        where[span] = total.argmax(0)
-                        best[span] = total.max(0)
-                hidden = np.maximum(best + net.bias, 0)
-                error = 1 / (1 + np.exp(-(hidden @ net.output + net.constant))) - toxic[doc]
-                back = error * net.output * (hidden > 0)
-                constant += error
-                grads[-1] += error * hidden
-                grads[-2] += back
-                for unit in np.flatnonzero((back != 0) & (where >= 0)):
-                    k, column = divmod(unit, FILTERS)
-                    for j in range(len(net.filters[k])):
-                        position = where[unit] + j
-                        grads[k][j, :, column] += back[unit] * x[position]
-                        if position < len(own):
-                            touched.append(own[position])
-                            slopes.append(np.tile(back[unit] * net.filters[k][j, :, column], (3, 1)))
+            batch = order[low : low + BATCH]
+            own = np.concatenate([rows[doc] for doc in batch])
+            text = np.repeat(np.arange(len(batch)), lengths[batch])
+            ends = np.cumsum(lengths[batch])
+            x = sum(net.embedding.take(own[:, i], 0) for i in range(3))
+            total = np.zeros((len(own), len(net.bias)))
+            for k, f in enumerate(net.filters):
+                part = total[:, k * FILTERS : (k + 1) * FILTERS]
+                for ahead, weights in enumerate(f):
+                    part[: len(x) - ahead] += x[ahead:] @ weights
+            for back in range(1, len(gap) + 1):
+                total[ends - back] = -np.inf
+            best = np.maximum.reduceat(total, ends - lengths[batch])
+            at, unit = np.nonzero(total == best[text])
+            where = np.zeros(best.shape, np.int64)
+            where[text[at[::-1]], unit[::-1]] = at[::-1]  # the first of equal answers
+            empty = np.isinf(best)
+            best[empty] = 0
+            hidden = np.maximum(best + net.bias, 0)
+            error = (1 / (1 + np.exp(-(hidden @ net.output + net.constant))) - toxic[batch]) * weight[batch]
+            back = error[:, None] * net.output * (hidden > 0)
+            grads = [np.zeros_like(f) for f in net.filters] + [back.sum(0), error @ hidden, error.sum(keepdims=True)]
+            doc, unit = np.nonzero((back != 0) & ~empty)
+            touched, slopes = [np.empty(0, np.int32)], [np.empty((0, SIZE))]
+            for k, f in enumerate(net.filters):
+                mine = unit // FILTERS == k
+                slope, column = back[doc[mine], unit[mine]][:, None], unit[mine] % FILTERS
+                for ahead, weights in enumerate(f):
+                    position = where[doc[mine], unit[mine]] + ahead
+                    np.add.at(grads[k][ahead].T, column, slope * x[position])
+                    touched.append(own[position].ravel())
+                    slopes.append(np.repeat(slope * weights.T[column], 3, axis=0))
             # Adagrad: each weight's step shrinks with the slopes it has seen.
-            if touched:
-                at, inverse = np.unique(np.concatenate(touched), return_inverse=True)
-                slope = np.zeros((len(at), SIZE))
-                np.add.at(slope, inverse, np.concatenate(slopes))
-                slope[at == 0] = 0
-                squares[0][at] += slope**2
-                net.embedding[at] -= STEP * slope / np.sqrt(squares[0][at])
-            for p, g, s in zip(params[1:], grads, squares[1:]):
+            at, inverse = np.unique(np.concatenate(touched), return_inverse=True)
+            slope = np.zeros((len(at), SIZE))
+            np.add.at(slope, inverse, np.concatenate(slopes))
+            slope[at == 0] = 0
+            squares[0][at] += slope**2
+            net.embedding[at] -= STEP * slope / np.sqrt(squares[0][at])
+            for p, g, s in zip(params, grads, squares[1:]):
                 s += g**2
                 p -= STEP * g / np.sqrt(s)
-            square += constant**2
-            net.constant -= STEP * constant / square**0.5
     return net
 
 
-def best_threshold(score: np.ndarray, toxic: np.ndarray) -> float:
+def best_threshold(score: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
     """The score that separates the labels with the fewest errors, each label
-    weighing the same; in the middle of the widest such gap."""
+    weighing the same; in the middle of the widest such gap.  ``toxic`` and
+    ``clean`` count the texts with each score."""
     order = np.argsort(score)
-    score, toxic = score[order], toxic[order].astype(bool)
+    score, toxic, clean = score[order], toxic[order], clean[order]
     missed = np.concatenate([[0], np.cumsum(toxic)]) / max(1, toxic.sum())
-    wrong = (np.sum(~toxic) - np.concatenate([[0], np.cumsum(~toxic)])) / max(1, np.sum(~toxic))
+    wrong = (clean.sum() - np.concatenate([[0], np.cumsum(clean)])) / max(1, clean.sum())
     edges = np.concatenate([[0.0], score, [1.0]])
     gap = np.diff(edges)
     best = np.flatnonzero(missed + wrong <= (missed + wrong).min() + 1e-12)
@@ -221,34 +267,81 @@ class Classifier:
         return own
 
 
-def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Classifier:
-    """Learn from rows ``(doc_id, text, lang, toxic)``."""
-    rows = labelled.where("toxic in (0, 1)")
-    picked = rows.select("doc_id", "toxic")
-    # The same documents in every run: those with the smallest hash, per label.
-    picked = [picked.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled // 2) for t in (0, 1)]
-    sample = rows.join(F.broadcast(picked[0].union(picked[1]).select("doc_id")), "doc_id", "left_semi")
-    sample = with_word_keys(sample).select("doc_id", "lang", "toxic", "keys").toPandas()
-    sample = sample.sort_values("doc_id", ignore_index=True)
-    texts = [np.asarray(k, np.int32).reshape(-1, 3) for k in sample.pop("keys")]
-    toxic, lang = sample["toxic"].to_numpy(float), sample["lang"]
-    spare = np.arange(len(texts)) % 5 == 4
-    network = train([t for t, s in zip(texts, spare) if not s], toxic[~spare])
-    score = network.scorer()
-    scores = np.array([score(t, np.array([len(t)]))[0] for t in texts])
-    by_lang = {
-        name: best_threshold(scores[own], toxic[own])
-        for name in sorted(lang.dropna().unique())
-        if toxic[own := (lang == name).to_numpy() & spare].sum() >= LEAST_TOXIC
+def fit(labelled: DataFrame) -> Classifier:
+    """Learn from all rows ``(doc_id, text, lang, toxic)``."""
+    rows = with_word_keys(labelled.where("toxic in (0, 1)"))
+    spare = F.pmod(F.xxhash64("doc_id"), F.lit(SPARE)) == 0
+    rows = stored(rows.select("doc_id", "lang", "toxic", spare.alias("spare"), "keys"), "toxicity-words")
+    learned = rows.where("not spare")
+    n, n_bad = learned.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    model = Classifier(trained(learned, first_network(learned, n, n_bad), n, n_bad), 0.5, {})
+    # Rounded scores, so that a language has a bounded number of them.
+    scores = rows.where("spare").select("lang", "toxic", F.round(model.score(), 4).alias("score"))
+    scores = scores.groupBy("lang", "score").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
+    if len(scores):
+        model.threshold = best_threshold(*[scores[c].to_numpy() for c in ("score", "toxic", "clean")])
+    model.by_lang = {
+        lang: best_threshold(*[own[c].to_numpy() for c in ("score", "toxic", "clean")])
+        for lang, own in scores.groupby("lang") if own["toxic"].sum() >= LEAST_TOXIC
     }
-    return Classifier(network, best_threshold(scores[spare], toxic[spare]) if spare.any() else 0.5, by_lang)
+    return model
+
+
+def first_network(rows: DataFrame, n: int, n_bad: int) -> Network:
+    """The untrained network for ``n`` rows ``(toxic, keys)``, ``n_bad`` of them toxic.
+
+    Of words that share a slot the one that tells most about the label is known."""
+    words = rows.select("toxic", F.explode(F.array_distinct("keys")).alias("key")).groupBy("key").agg(
+        F.count("*").alias("docs"), F.sum("toxic").alias("bad")
+    ).where(F.col("docs") >= LEAST_DOCS)
+    more = F.log((F.col("bad") + 0.5) / max(1, n_bad)) - F.log((F.col("docs") - F.col("bad") + 0.5) / max(1, n - n_bad))
+    slots = words.groupBy(F.col("key").bitwiseAND(SLOTS - 1).alias("slot")).agg(
+        F.max(F.struct(F.abs(more).alias("tells"), "key", "docs", "bad")).alias("word")
+    )
+    known = slots.select("word.key", "word.docs", "word.bad").toPandas().sort_values("key")  # at most SLOTS rows
+    return Network.first(*[known[c].to_numpy() for c in ("key", "docs", "bad")], n, n_bad)
+
+
+def trained(rows: DataFrame, start: Network, n: int, n_bad: int) -> Network:
+    """Train ``start`` on blocks of the ``n`` rows side by side and average the changes."""
+    columns = [f"w{i}" for i in range(SIZE)]
+    shared = rows.sparkSession.sparkContext.broadcast(start)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= 2 * BLOCK_DOCS:
+                yield changed(pa.Table.from_batches(held))
+                held, size = [], 0
+        if size:
+            yield changed(pa.Table.from_batches(held))
+
+    def changed(block: pa.Table) -> pa.RecordBatch:
+        block = block.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+        texts = [np.asarray(k.values, np.int32).reshape(-1, 3) for k in block["keys"]]
+        net = deepcopy(shared.value)
+        before = net.weights()
+        change = train(texts, block["toxic"].to_numpy().astype(float), net, n_bad / n).weights() - before
+        rows = np.flatnonzero(change.any(1))
+        change = np.round(change[rows] * FINE).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *[pa.array(c) for c in change.T]], ["row", *columns])
+
+    # Whole files go to each task: no text is moved again.
+    tasks = rows.select("doc_id", "toxic", "keys").coalesce(-(-n // BLOCK_DOCS) or 1)
+    changes = tasks.mapInArrow(learn, ", ".join(f"{c} bigint" for c in ["row", *columns]))
+    changes = changes.groupBy("row").agg(*[(F.sum(c) / F.count("*") / FINE).alias(c) for c in columns]).toPandas()
+    start.add(changes["row"].to_numpy(np.int64), changes[columns].to_numpy(float))
+    return start
 
 
 def labelled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Labelled documents outside the held-out fifth."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    return docs.join(labels, "doc_id").where(~held_out(F.col("doc_id")))
+    # Labels grow with the documents, so they are not sent to every task.
+    return docs.join(labels.hint("merge"), "doc_id").where(~held_out(F.col("doc_id")))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -33,3 +33,15 @@ def test_odd_rows_and_no_labels(spark):
         kept = toxicity.keep_harmless(docs, model)
         assert kept.columns == docs.columns and kept.count() <= docs.count()
     assert toxicity.keep_harmless(docs.limit(0), model).count() == 0
+
+
+def test_rare_insults_are_learned_from_all_labels(spark):
+    """Made-up texts: each insult is in few of the many labelled documents."""
+    n = F.col("doc_id")
+    filler = F.concat_ws(" ", *[F.concat(F.lit("word"), F.pmod(F.xxhash64(n, F.lit(i)), F.lit(300)).cast("string")) for i in range(12)])
+    rows = spark.range(12_000).withColumnRenamed("id", "doc_id").withColumn("toxic", (n % 2).cast("int"))
+    insult = F.when(n % 2 == 1, F.concat(F.lit(" "), F.md5((n % 1200).cast("string")))).otherwise("")
+    model = toxicity.fit(rows.select("doc_id", "toxic", F.lit("en").alias("lang"), F.concat(filler, insult).alias("text")))
+    insults = {w for w in model.network.known[np.abs(model.network.embedding[1:, 0]) > 0.2]}
+    expected = {r[0] for r in spark.range(1, 1200, 2).select(F.hash(F.md5(F.col("id").cast("string")))).collect()}
+    assert len(expected & insults) > 0.95 * len(expected)
