@@ -485,7 +485,12 @@ WHERE created_at IS NULL OR NOT regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}
 def version_changes(df: DataFrame, key: str, first_last: list[str]) -> DataFrame:
     """Ids of ``df`` whose rows are not all identical (null equals null):
     ``versions`` (distinct rows), first and last values of ``first_last`` in
-    file order, and ``changed_columns`` (names that differ, ascending)."""
+    file order, and ``changed_columns`` (names that differ, ascending).
+
+    Only ids with several rows can differ.  They are found first, by a count, so
+    that the wide comparison holds few rows in memory."""
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(key)
+    df = df.join(repeated, key, "left_semi").select(*df.columns)
     cols = [c for c in df.columns if c != ORD]
     others = sorted(c for c in cols if c != key)
     distinct_rows = df.select(*cols).distinct()

@@ -177,3 +177,15 @@ def test_detractor_model_beats_the_base_rate_on_held_out_customers(spark, sf_dir
     scored = nps.nps_detractor_classifier(spark, sf_dir)
     assert scored.count() == feats.count()
     assert scored.where(~F.col("detractor_probability").between(0, 1)).count() == 0
+
+
+def test_version_changes_compare_only_ids_with_several_rows(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", None, 0), (1, "a", None, 1), (2, "a", 1, 2), (2, "b", 1, 3), (3, "c", 1, 4), (None, "d", 1, 5), (None, "e", 1, 6)],
+        "id long, name string, size int, _ord long",
+    )
+    changes = orders.version_changes(rows, "id", ["name"])
+    assert [tuple(r) for r in changes.collect()] == [(2, 2, ["name"], "a", "b")]
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    wide = plan[plan.index("Expand"):]
+    assert "LeftSemi" in wide
