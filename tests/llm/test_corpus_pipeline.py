@@ -4,6 +4,8 @@ import zlib
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.odd_rows import documents
 
@@ -26,3 +28,16 @@ def test_stages_take_odd_rows_and_none(spark, small_dir):
     for docs in (documents(spark), documents(spark).limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, docs, small_dir).count() <= 4 * docs.count() + 2000 * bool(docs.count())
+
+
+def test_toxic_texts_are_known_from_all_labels(spark, tmp_path):
+    """Made-up texts: each insult is in ten of the 12,000 labelled documents."""
+    n = F.col("doc_id")
+    filler = F.concat_ws(" ", *[F.concat(F.lit("word"), F.pmod(F.xxhash64(n, F.lit(i)), F.lit(300)).cast("string")) for i in range(12)])
+    insult = F.when(n % 2 == 1, F.concat(F.lit(" "), F.md5((n % 1200).cast("string")))).otherwise("")
+    docs = spark.range(12_000).withColumnRenamed("id", "doc_id")
+    docs.select("doc_id", F.concat(filler, insult).alias("text"), F.lit("en").alias("lang")).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", (n % 2).cast("int").alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.harmless(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    toxic, clean = (kept.where(n % 2 == t).count() for t in (1, 0))
+    assert toxic < 600 and clean > 5400, (toxic, clean)
