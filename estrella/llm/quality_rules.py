@@ -96,11 +96,12 @@ def judge(counted: DataFrame, lang: str = "lang", source: str = "source") -> Dat
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     rows = stored(counted.withColumn("base_failed", base_failed), "quality")
+    # Texts without words have no shares.  Spark may compute shares before it looks at ``base_failed``.
     share = {
-        "symbol_share": F.col("n_symbols") / F.col("word_chars"),
-        "dup_line_share": F.col("n_dup_lines") / F.col("n_lines"),
-        "repeat_share": F.col("n_repeat_words") / F.col("n_words"),
-        "chars_per_word": F.col("word_chars") / F.col("n_words"),
+        "symbol_share": F.try_divide("n_symbols", "word_chars"),
+        "dup_line_share": F.try_divide("n_dup_lines", "n_lines"),
+        "repeat_share": F.try_divide("n_repeat_words", "n_words"),
+        "chars_per_word": F.try_divide("word_chars", "n_words"),
     }
     passed = rows.where("not base_failed").select(
         F.col("doc")[lang].alias("lang"), F.col("doc")[source].alias("source"),

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from estrella.llm.quality_rules import document_quality, keep_good, with_counts
+from estrella.llm.quality_rules import document_quality, judge, keep_good, with_counts
 from tests.llm.odd_rows import documents
 
 
@@ -49,3 +49,9 @@ def test_odd_rows_keep_their_columns(spark):
     ids = [r["doc_id"] for r in got.collect()]
     assert ids.count(103) == 2 and not {100, 101, 102, 104, 105} & set(ids)
     assert keep_good(docs.limit(0)).count() == 0
+
+
+def test_texts_without_words_get_a_verdict(spark):
+    rows = judge(with_counts(documents(spark))).select("doc.doc_id", "n_words", "base_failed", "kept").collect()
+    assert len(rows) == documents(spark).count()
+    assert {(r.base_failed, r.kept) for r in rows if not r.n_words} == {(True, False)}
