@@ -12,8 +12,9 @@ network side by side, and each weight is the average over the blocks that
 changed it.  Only weights reach the driver; their number is bounded.
 
 A score depends on the text alone.  Beside the score's own limit of 0.5, each
-language has a threshold calibrated on labelled documents that were not
-trained on; languages with few labels use the threshold of all.
+language has a threshold calibrated on all its labelled documents: each half of
+them is scored by a network that learned from the other half only.  Languages
+with few labels use the threshold of all.
 
 Null and empty texts get the score of a text without known words.  Rows with
 a null label are not trained on.  Repeated rows are scored alike.
@@ -24,8 +25,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +37,6 @@ from estrella.llm.tables import stored, words
 
 BLOCK_DOCS = 4096
 """Labelled documents, about, that one network learns from."""
-SPARE = 5
-"""One in so many labelled documents calibrates the thresholds instead."""
 LEAST_DOCS = 3
 """Labelled documents in which a hashed word must occur to get an embedding."""
 LEAST_TOXIC = 20
@@ -270,13 +271,25 @@ class Classifier:
 def fit(labelled: DataFrame) -> Classifier:
     """Learn from all rows ``(doc_id, text, lang, toxic)``."""
     rows = with_word_keys(labelled.where("toxic in (0, 1)"))
-    spare = F.pmod(F.xxhash64("doc_id"), F.lit(SPARE)) == 0
-    rows = stored(rows.select("doc_id", "lang", "toxic", spare.alias("spare"), "keys"), "toxicity-words")
-    learned = rows.where("not spare")
-    n, n_bad = learned.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    model = Classifier(trained(learned, first_network(learned, n, n_bad), n, n_bad), 0.5, {})
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")  # equal texts stay together
+    rows = stored(rows.select("doc_id", "lang", "toxic", half.alias("half"), "keys"), "toxicity-words")
+    sizes = np.zeros((2, 2), np.int64)  # documents and toxic ones of each half
+    for part, *size in rows.groupBy("half").agg(F.count("*"), F.sum("toxic")).collect():
+        sizes[part] = size
+    known = word_counts(rows, *sizes.sum(0).tolist())
+
+    def learned(halves: list[int]) -> Network:
+        docs, bad = (known[[f"{count}_{h}" for h in halves]].sum(axis=1).to_numpy() for count in ("docs", "bad"))
+        often, (n, n_bad) = docs >= LEAST_DOCS, sizes[halves].sum(0).tolist()
+        start = Network.first(known["key"].to_numpy()[often], docs[often], bad[often], n, n_bad)
+        return trained(rows.where(F.col("half").isin(halves)), start, n, n_bad)
+
+    model = Classifier(learned([0, 1]), 0.5, {})
     # Rounded scores, so that a language has a bounded number of them.
-    scores = rows.where("spare").select("lang", "toxic", F.round(model.score(), 4).alias("score"))
+    scores = reduce(DataFrame.union, [
+        rows.where(F.col("half") == 1 - h).select("lang", "toxic", F.round(Classifier(learned([h]), 0.5, {}).score(), 4).alias("score"))
+        for h in (0, 1)
+    ])
     scores = scores.groupBy("lang", "score").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
     if len(scores):
         model.threshold = best_threshold(*[scores[c].to_numpy() for c in ("score", "toxic", "clean")])
@@ -287,19 +300,22 @@ def fit(labelled: DataFrame) -> Classifier:
     return model
 
 
-def first_network(rows: DataFrame, n: int, n_bad: int) -> Network:
-    """The untrained network for ``n`` rows ``(toxic, keys)``, ``n_bad`` of them toxic.
-
-    Of words that share a slot the one that tells most about the label is known."""
-    words = rows.select("toxic", F.explode(F.array_distinct("keys")).alias("key")).groupBy("key").agg(
-        F.count("*").alias("docs"), F.sum("toxic").alias("bad")
-    ).where(F.col("docs") >= LEAST_DOCS)
-    more = F.log((F.col("bad") + 0.5) / max(1, n_bad)) - F.log((F.col("docs") - F.col("bad") + 0.5) / max(1, n - n_bad))
-    slots = words.groupBy(F.col("key").bitwiseAND(SLOTS - 1).alias("slot")).agg(
-        F.max(F.struct(F.abs(more).alias("tells"), "key", "docs", "bad")).alias("word")
+def word_counts(rows: DataFrame, n: int, n_bad: int) -> pd.DataFrame:
+    """In how many of the ``n`` rows ``(toxic, half, keys)``, and of the ``n_bad``
+    toxic ones, each hashed word occurs, by half.
+
+    Of words that share a slot the one that tells most about the label is counted."""
+    counts = [f"{count}_{h}" for h in (0, 1) for count in ("docs", "bad")]
+    words = rows.select("toxic", "half", F.explode(F.array_distinct("keys")).alias("key")).groupBy("key").agg(*[
+        F.coalesce(F.sum(F.when(F.col("half") == h, value)), F.lit(0)).alias(f"{count}_{h}")
+        for h in (0, 1) for count, value in (("docs", F.lit(1)), ("bad", F.col("toxic")))
+    ])
+    docs, bad = F.col("docs_0") + F.col("docs_1"), F.col("bad_0") + F.col("bad_1")
+    more = F.log((bad + 0.5) / max(1, n_bad)) - F.log((docs - bad + 0.5) / max(1, n - n_bad))
+    slots = words.where(docs >= LEAST_DOCS).groupBy(F.col("key").bitwiseAND(SLOTS - 1).alias("slot")).agg(
+        F.max(F.struct(F.abs(more).alias("tells"), "key", *counts)).alias("word")
     )
-    known = slots.select("word.key", "word.docs", "word.bad").toPandas().sort_values("key")  # at most SLOTS rows
-    return Network.first(*[known[c].to_numpy() for c in ("key", "docs", "bad")], n, n_bad)
+    return slots.select("word.key", *[f"word.{c}" for c in counts]).toPandas().sort_values("key")  # at most SLOTS rows
 
 
 def trained(rows: DataFrame, start: Network, n: int, n_bad: int) -> Network:
@@ -337,11 +353,11 @@ def trained(rows: DataFrame, start: Network, n: int, n_bad: int) -> Network:
 
 
 def labelled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Labelled documents outside the held-out fifth."""
+    """All labelled documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     # Labels grow with the documents, so they are not sent to every task.
-    return docs.join(labels.hint("merge"), "doc_id").where(~held_out(F.col("doc_id")))
+    return docs.join(labels.hint("merge"), "doc_id")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -350,7 +366,7 @@ def held_out(doc_id: Column) -> Column:
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score of every document; labels of the held-out fifth are never used."""
-    model = fit(labelled_documents(spark, sf_dir))
+    model = fit(labelled_documents(spark, sf_dir).where(~held_out(F.col("doc_id"))))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang", "text")
     scored = with_word_keys(docs).select("doc_id", "lang", model.score().alias("score"))
     return scored.select(

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from estrella.llm import toxicity
 from tests.llm.odd_rows import documents
 
 
@@ -41,3 +42,17 @@ def test_toxic_texts_are_known_from_all_labels(spark, tmp_path):
     kept = corpus_pipeline.harmless(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
     toxic, clean = (kept.where(n % 2 == t).count() for t in (1, 0))
     assert toxic < 600 and clean > 5400, (toxic, clean)
+
+
+def test_no_labels_are_held_out(spark, tmp_path):
+    """Made-up texts: the labels of an insult all lie in the fifth of ids that
+    scoring holds out, and there is nothing else to tell it by."""
+    n = F.col("doc_id")
+    apart = toxicity.held_out(n)
+    filler = F.concat_ws(" ", *[F.concat(F.lit("word"), F.pmod(F.xxhash64(n, F.lit(i)), F.lit(300)).cast("string")) for i in range(12)])
+    insult = F.when(n % 2 == 0, "").when(apart, " zwackelhuber").otherwise(" quimbelfritz")
+    docs = spark.range(4_000).withColumnRenamed("id", "doc_id")
+    docs.select("doc_id", F.concat(filler, insult).alias("text"), F.lit("en").alias("lang")).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", (n % 2).cast("int").alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.harmless(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert kept.where(apart & (n % 2 == 1)).count() < 20 and kept.where(n % 2 == 0).count() > 1900
