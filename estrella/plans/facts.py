@@ -61,13 +61,19 @@ class KeyedLookups:
     """Per raw table, its ids with their dimension key and number of staged rows.
 
     ``stored_keys`` gives the key map ``(id, key)`` of a table where keys were
-    given earlier; otherwise ids are numbered by first appearance."""
-
-    def __init__(self, raw: dict[str, DataFrame], stored_keys: Callable[[str], DataFrame] | None = None):
+    given earlier; otherwise ids are numbered by first appearance.  ``bridge`` is
+    the order bridge if it is already there."""
+
+    def __init__(
+        self,
+        raw: dict[str, DataFrame],
+        stored_keys: Callable[[str], DataFrame] | None = None,
+        bridge: DataFrame | None = None,
+    ):
         self.raw, self.stored_keys = raw, stored_keys
         self.rows = cache(self._rows)
         self.keyed = cache(self._keyed)
-        self.bridge = cache(self._bridge)
+        self.bridge = cache(self._bridge if bridge is None else lambda: bridge)
 
     def _counted(self, table: str) -> DataFrame:
         """The ids of ``table`` with ``ROWS`` and the ordinal of their first row."""

@@ -17,7 +17,7 @@ derived when asked for, see :func:`staged_deliveries`.
 from __future__ import annotations
 
 import uuid
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from estrella.functions.columns import without_ord
 from estrella.functions.values import required_key
 from estrella.operators.joins import left_id_join
-from estrella.operators.keys import number_by_order, sorted_sequence_keys
+from estrella.operators.keys import number_by_order, number_rows, sorted_sequence_keys
 from estrella.plans.erasure import DELIVERY, erased_lists, still_erased
 from estrella.plans.facts import LOOKUPS, KeyedLookups, id_of
 from estrella.plans.staging import STAGING_DRIVERS, staging_plans
@@ -52,6 +52,9 @@ DIMENSION_IDS = {STAGING_DRIVERS[d.source]: d for d in DIMENSIONS}
 # A category row looks up its parent among the categories.
 REFERENCES = LOOKUPS | {"product_category": (("parent_id", "product_category"),)}
 
+LOOKED_UP = {lookup for found in REFERENCES.values() for _, lookup in found}
+FACT_TABLES = {STAGING_DRIVERS[f.source] for f in FACTS}
+
 
 def load_delivery(spark: SparkSession, out_dir: str, name: str, tables: dict[str, DataFrame]) -> None:
     """Add delivery ``name`` (raw tables with ``_ord``) to the warehouse in ``out_dir``.
@@ -89,7 +92,7 @@ class _Load:
         self.spark, self.out, self.number = spark, out, number
         self.published, self.tables = published, dict(published)
         self.run = uuid.uuid4().hex[:12]
-        self.touched = cache(self._touched)
+        self.affected, self.touched = cache(self._affected), cache(self._touched)
 
     def write(self, df: DataFrame, layer: str, name: str) -> str:
         path = f"runs/{self.run}/{layer}/{name}"
@@ -112,10 +115,12 @@ class _Load:
         self.append(RAW, names, run_concurrently([lambda t=t: self._store(t, delivery[t]) for t in names]))
         self.fresh = {t: self.spark.read.parquet(f"{self.out}/{self.tables[RAW, t][-1]}") for t in names}
         self.raw = {t: self.read(RAW, t) for t in STAGING_DRIVERS.values() if (RAW, t) in self.tables}
-        keyed = [t for t in names if t in DIMENSION_IDS or any(STAGING_DRIVERS[f.source] == t for f in FACTS)]
+        keyed = [t for t in names if t in DIMENSION_IDS or t in FACT_TABLES]
         self.append(KEYS, keyed, run_concurrently([lambda t=t: self._new_keys(t) for t in keyed]))
-        for table in self.raw:  # a few small jobs that the others share
-            self.touched(table)
+        for table in self.raw:  # a few jobs that the others share
+            if table in LOOKED_UP:
+                self.touched(table)
+        self.bridge = self._bridge()
         jobs = [lambda d=d: self._dimension(d) for d in DIMENSIONS] + [lambda f=f: self._fact(f) for f in FACTS] + [self._dates]
         run_concurrently(jobs)
         self.tables[DELIVERY, name] = (f"runs/{self.run}",)
@@ -127,7 +132,7 @@ class _Load:
         return 0 if rows is None else rows.count()
 
     def _store(self, table: str, rows: DataFrame) -> str:
-        rows = number_by_order(rows, ORD, "__position")
+        rows = number_rows(rows, ORD, "__position")
         rows = rows.withColumn(ORD, F.col("__position") + F.lit(self.earlier[table])).drop("__position")
         if table in DIMENSION_IDS:
             rows = rows.withColumn(id_of(table), required_key(id_of(table), DIMENSION_IDS[table].source))
@@ -143,27 +148,37 @@ class _Load:
             new = new.join(known, "id", "left_anti")
         return self.write(number_by_order(new, "__first", "key").select("id", (F.col("key") + F.lit(last)).alias("key")), KEYS, table)
 
+    def _changes(self, table: str) -> bool:
+        """Whether the delivery can add or change staged rows of ``table``."""
+        lookups = [lookup for _, lookup in REFERENCES.get(table, ()) if lookup != table]
+        return table in self.raw and (table in self.fresh or any(self._changes(lookup) for lookup in lookups))
+
     def _affected(self, table: str) -> DataFrame:
-        """The rows of this delivery, and the earlier ones that refer to an id it touched."""
-        rows, hit = self.raw[table], F.col(ORD) > self.earlier[table]
-        marks = []
+        """The rows of this delivery, and the earlier ones that refer to an id it touched.
+
+        Only earlier rows are compared with the touched ids."""
+        rows, last = self.raw[table], self.earlier[table]
+        if not last:
+            return rows
+        earlier, hit, marks = rows.where(F.col(ORD) <= last), F.lit(False), []
         for fk, lookup in REFERENCES.get(table, ()):
             own = lookup == table
             ids = self.fresh[table].select(F.col(id_of(table)).alias("id")).distinct() if own and table in self.fresh else None
             ids = ids if own else self.touched(lookup)
             if ids is not None and fk in rows.columns:
                 marks.append(f"__{fk}")
-                rows = left_id_join(rows, ids.select(F.col("id").alias(marks[-1])), fk, marks[-1])
+                earlier = left_id_join(earlier, ids.select(F.col("id").alias(marks[-1])), fk, marks[-1])
                 hit = hit | F.col(marks[-1]).isNotNull()
-        return rows.where(hit).drop(*marks)
+        found = rows.where(F.col(ORD) > last)
+        found = found.unionByName(earlier.where(hit).select(*rows.columns)) if marks else found
+        return found.checkpoint() if table in FACT_TABLES else found
 
     def _touched(self, table: str) -> DataFrame | None:
         """Ids of ``table`` whose key, attributes or number of rows may be new."""
-        lookups = [lookup for _, lookup in REFERENCES.get(table, ()) if lookup != table]
-        if table not in self.raw or table not in self.fresh and all(self.touched(lookup) is None for lookup in lookups):
+        if not self._changes(table):
             return None
-        ids = self._affected(table).select(F.col(id_of(table)).alias("id")).where("id is not null").distinct()
-        return ids.checkpoint()
+        ids = self.affected(table).select(F.col(id_of(table)).alias("id")).where("id is not null").distinct()
+        return ids.checkpoint() if any(self.earlier.values()) else ids  # a first delivery compares no rows
 
     def _stored_keys(self, table: str) -> DataFrame:
         return self.read(KEYS, table).select("id", "key")
@@ -197,16 +212,21 @@ class _Load:
 
     def _fact(self, spec: FactSpec) -> None:
         table = STAGING_DRIVERS[spec.source]
-        if self.touched(table) is None:
+        if not self._changes(table):
             return
-        rows, raw = self.raw[table], self.raw
-        if self.earlier[table]:
-            rows = self._affected(table).checkpoint()
-            if spec.via_bridge and "sales_order" in raw:  # the orders of these rows are enough
-                orders = rows.select("order_id").distinct()
-                raw = raw | {"sales_order": raw["sales_order"].join(orders, "order_id", "left_semi").select(*raw["sales_order"].columns)}
-        found = KeyedLookups(raw, self._stored_keys).fact(rows, table, spec.key_col, spec.payload)
-        self._replace(spec.name, found, self.earlier[table])
+        lookups = KeyedLookups(self.raw, self._stored_keys, self.bridge if spec.via_bridge else None)
+        self._replace(spec.name, lookups.fact(self.affected(table), table, spec.key_col, spec.payload), self.earlier[table])
+
+    def _bridge(self) -> DataFrame | None:
+        """The order bridge for the rows to write, which several facts share."""
+        tables = [t for t in (STAGING_DRIVERS[f.source] for f in FACTS if f.via_bridge) if self._changes(t)]
+        if not tables or "sales_order" not in self.raw:
+            return None
+        orders = self.raw["sales_order"]
+        if all(self.earlier[t] for t in tables):  # the orders of these rows are enough
+            ids = reduce(DataFrame.union, [self.affected(t).select("order_id") for t in tables]).distinct()
+            orders = orders.join(ids, "order_id", "left_semi").select(*orders.columns)
+        return KeyedLookups(self.raw | {"sales_order": orders}, self._stored_keys).bridge().checkpoint()
 
     def _dates(self) -> None:
         """The date dimension, numbered anew: a row per calendar day."""
