@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -265,6 +266,12 @@ def build_staging(
     return stage_tables(spark, read_tables(spark, raw_dir, fmt=fmt, files=files), staging_dir)
 
 
+def by_id(table: DataFrame, id_col: str) -> DataFrame:
+    """``table`` kept on the executors' disks in the partitions that a join on ``id_col`` needs."""
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartition(partitions, id_col).persist(StorageLevel.DISK_ONLY)
+
+
 def stage_tables(spark: SparkSession, raw: dict[str, DataFrame], staging_dir: str) -> DataFrame:
     """Write all thirteen staging tables of the raw tables given (with ``_ord``).
 
@@ -295,12 +302,20 @@ def stage_tables(spark: SparkSession, raw: dict[str, DataFrame], staging_dir: st
         rows = write_table(plan, f"{staging_dir.rstrip('/')}/{name}")
         return AuditRow(name, WRITTEN, rows), read_layer_table(spark, staging_dir, name)
 
-    for wave in STAGING_WAVES:
-        done = run_concurrently([lambda n=n: build(n) for n in wave])
-        for name, (row, df) in zip(wave, done):
-            audit[name] = row
-            if df is not None:
-                staged[name] = df
+    orders = None
+    try:
+        for wave in STAGING_WAVES:
+            done = run_concurrently([lambda n=n: build(n) for n in wave])
+            for name, (row, df) in zip(wave, done):
+                audit[name] = row
+                if df is not None:
+                    staged[name] = df
+            if audit.get("stg_sales_order") and orders is None and "stg_sales_order" in staged:
+                # Three tables join the wide orders: they are moved to their ids once.
+                orders = staged["stg_sales_order"] = by_id(staged["stg_sales_order"], "order_id")
+    finally:
+        if orders is not None:
+            orders.unpersist()
     return audit_frame(spark, [audit[n] for n in STAGING_TABLES])
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from estrella.operators.joins import lookup_join
 from estrella.operators.keys import number_rows
+from estrella.plans.staging import by_id
 
 
 def test_rows_of_a_file_are_numbered_in_place(spark):
@@ -23,3 +25,18 @@ def test_filtered_rows_are_numbered_without_gaps(spark):
 def test_two_files_are_numbered_one_after_the_other(spark):
     rows = spark.range(3).union(spark.range(2).select(F.col("id") + (1 << 40))).toDF("o")
     assert sorted(r.n for r in number_rows(rows, "o", "n").collect()) == [1, 2, 3, 4, 5]
+
+
+def test_a_join_does_not_move_a_table_kept_by_id(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    orders = by_id(spark.range(50).select(F.col("id").alias("order_id"), (F.col("id") * 2).alias("total")), "order_id")
+    try:
+        lines = spark.range(200).select(F.col("id").alias("line"), (F.col("id") % 60).alias("order_id"))
+        joined = lookup_join(lines, orders, "order_id", "order_id", "ord_")
+        assert sum(r.ord_total is None for r in joined.collect()) == sum(i % 60 >= 50 for i in range(200))
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert plan.count("ENSURE_REQUIREMENTS") == 1  # only the lines
+    finally:
+        orders.unpersist()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
