@@ -9,6 +9,8 @@ from estrella.session import fresh_dir
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 """What separates words: blanks, tabs and line breaks."""
+ROW_GROUP = 16 << 20
+"""Bytes that a task gathers in memory before it writes them to a stored table."""
 
 
 def words(text: Column) -> Column:
@@ -23,5 +25,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     executor costs no recomputation and small tables have a known size.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
