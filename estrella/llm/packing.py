@@ -10,9 +10,10 @@ their shares are added.  The solution is rounded down to whole sequences and
 the pieces left over are packed best fit, longest first.
 
 The histogram has one entry per length and is all that reaches the driver.
-Pieces are numbered within their length in blocks, so that a length shared by
-a third of all documents is numbered by many tasks, and find their place from
-their number alone: no sequence is gathered anywhere.
+Pieces are numbered within their length by the task that writes them, so that a
+length shared by a third of all documents is numbered by many tasks, and find
+their place from their number alone: no sequence is gathered anywhere, and the
+pieces with their token ids are not moved.
 
 Null texts are empty; an empty document is its end token.  Repeated rows are
 packed as often as they occur.
@@ -25,6 +26,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -51,8 +53,6 @@ PORTION = 0.5
 """Part of a length's pieces that one configuration may use in one round."""
 LEAST_USES = (1, 2, 3, 5, 8, 20, 50, 200)
 """Roundings to try: whole uses from which on a configuration is kept."""
-PIECES_PER_BLOCK = 1 << 14
-"""Pieces of one length that are numbered together."""
 
 
 @lru_cache(maxsize=2)
@@ -212,29 +212,42 @@ def places(plan: list[tuple[dict[int, int], int]]):
     return place
 
 
+def turns(capacity: int):
+    """A column function: how many earlier rows of the same task have the same length."""
+
+    @F.arrow_udf("bigint")
+    def turn(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            length = batch.to_numpy(zero_copy_only=False).astype(np.int64)
+            order, times = np.argsort(length, kind="stable"), np.bincount(length, minlength=capacity + 1)
+            number = np.empty(len(length), np.int64)
+            number[order] = np.arange(len(length)) - (np.cumsum(times) - times)[length[order]]
+            yield pa.array(number + seen[length])
+            seen += times
+
+    return turn.asNondeterministic()
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored rows with ``doc_id``,
-    ``piece`` and ``length`` (1 to ``capacity``)."""
+    """Add ``sequence_id`` and ``offset`` to rows with ``length`` (1 to ``capacity``)."""
+    rows = stored(pieces.withColumn("turn", turns(capacity)("length")).withColumn("part", F.spark_partition_id()), "pieces")
+    sizes = stored(rows.groupBy("length", "part").count(), "piece-lengths")
     counts = np.zeros(capacity + 1, np.int64)
-    for length, n in pieces.groupBy("length").count().collect():  # a row per length
+    for length, n in sizes.groupBy("length").agg(F.sum("count")).collect():  # a row per length
         counts[length] = n
-    blocks = int(counts.max() // PIECES_PER_BLOCK) + 1
-    rows = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
-    sizes = rows.groupBy("length", "block").count()
-    upward = Window.partitionBy("length").orderBy("block")
-    before = stored(sizes.select("length", "block", (F.sum("count").over(upward) - F.col("count")).alias("before")), "pack-blocks")
-    in_block = Window.partitionBy("length", "block").orderBy("doc_id", "piece")
-    numbered = rows.withColumn("number", F.row_number().over(in_block) - 1).join(before, ["length", "block"])
+    upward = Window.partitionBy("length").orderBy("part")
+    before = stored(sizes.select("length", "part", (F.sum("count").over(upward) - F.col("count")).alias("before")), "piece-numbers")
     place = places(plan_sequences(counts, capacity))
-    numbered = numbered.withColumn("place", place("length", F.col("number") + F.col("before")))
-    return numbered.select(*pieces.columns, "place.sequence_id", "place.offset")
+    placed = rows.join(before, ["length", "part"]).withColumn("place", place("length", F.col("turn") + F.col("before")))
+    return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
     """The pieces of all documents with their places in sequences, and with
     their token ids if asked for."""
     pieces = docs.select("doc_id", F.posexplode(token_pieces(tokenizer_dir, keep_ids=keep_ids)("text")).alias("piece", "p"))
-    return pack(stored(pieces.select("doc_id", "piece", "p.*"), "pieces"))
+    return pack(pieces.select("doc_id", "piece", "p.*"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

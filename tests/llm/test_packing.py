@@ -59,6 +59,14 @@ def test_a_shared_length_is_numbered_in_blocks(spark):
     assert sequences_are_gapless(rows) <= 1.025 * fewest(np.array([r["length"] for r in rows]))
 
 
+def test_pieces_are_placed_without_moving_them(spark):
+    pieces = spark.range(0, 9_000, 1, 5).selectExpr("id as doc_id", "0 as piece", "1 + id % 700 as length", "array(id) as ids")
+    rows = pack(pieces)
+    assert sequences_are_gapless(rows.collect()) and rows.count() == 9_000
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_pieces_hold_the_ids_of_the_tokenizer(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = documents(spark)
