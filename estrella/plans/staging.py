@@ -61,6 +61,9 @@ STAGING_DRIVERS: dict[str, str] = {
 }
 STAGING_TABLES = tuple(STAGING_DRIVERS)
 
+# What the staged orders add to the raw ones, by prefix and in this order.
+ADDED_TO_ORDERS = ("channel", "cust", "store", "billing", "shipping")
+
 # The address columns each order role carries.
 _ROLE_COLUMNS = ("city", "province_id", "province_name")
 
@@ -114,17 +117,22 @@ def stage_sales_order(
     stg_address: DataFrame,
 ) -> DataFrame:
     """Order + ``channel_*``, ``cust_*``, ``store_*`` (whole staged store) and
-    the billing and shipping city and province."""
-    return flatten(
+    the billing and shipping city and province.
+
+    Every join may move the orders with all columns they have so far, so the
+    lookups that add little come first."""
+    flat = flatten(
         order,
         [
-            Lookup(channel, "channel_id", "channel_id", "channel_"),
-            Lookup(customer, "customer_id", "customer_id", "cust_"),
-            Lookup(stg_store, "store_id", "store_id", "store_"),
             _role(stg_address, "billing"),
             _role(stg_address, "shipping"),
+            Lookup(customer, "customer_id", "customer_id", "cust_"),
+            Lookup(stg_store, "store_id", "store_id", "store_"),
+            Lookup(channel, "channel_id", "channel_id", "channel_"),
         ],
     )
+    added = [c for c in flat.columns if c not in order.columns]
+    return flat.select(*order.columns, *sorted(added, key=lambda c: ADDED_TO_ORDERS.index(c.split("_")[0])))
 
 
 def stage_sales_order_item(item: DataFrame, stg_product: DataFrame, stg_order: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from estrella.operators.joins import lookup_join
 from estrella.operators.keys import number_rows
-from estrella.plans.staging import by_id
+from estrella.plans.staging import by_id, stage_sales_order
 
 
 def test_rows_of_a_file_are_numbered_in_place(spark):
@@ -40,3 +40,18 @@ def test_a_join_does_not_move_a_table_kept_by_id(spark):
     finally:
         orders.unpersist()
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_orders_get_their_widest_lookups_last(spark):
+    order = spark.sql("SELECT 1L order_id, 2L customer_id, 3L channel_id, 4L store_id, 5L billing_address_id, 5L shipping_address_id, 0L _ord")
+    address = spark.sql("SELECT 5L address_id, 'Lugo' city, 6L province_id, 'Lugo' province_name")
+    channel, customer, store = (spark.sql(f"SELECT {i}L {name}_id, '{name}' name") for i, name in ((3, "channel"), (2, "customer"), (4, "store")))
+    staged = stage_sales_order(order, channel, customer, store, address)
+    assert staged.columns[len(order.columns) :] == [
+        "channel_channel_id", "channel_name", "cust_customer_id", "cust_name", "store_store_id", "store_name",
+        "billing_city", "billing_province_id", "billing_province_name", "shipping_city", "shipping_province_id", "shipping_province_name",
+    ]
+    assert staged.first().cust_name == "customer" and staged.first().shipping_city == "Lugo"
+    plan = staged._jdf.queryExecution().analyzed().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]  # the first join is printed last
+    assert ["__rkey" in line for line in joins] == [False, False, False, True, True]
