@@ -245,9 +245,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
     """The pieces of all documents with their places in sequences, and with
-    their token ids if asked for."""
+    their token ids if asked for.
+
+    Without ids the rows are short and are first put in the order of documents,
+    so that places do not depend on how the input is split."""
     pieces = docs.select("doc_id", F.posexplode(token_pieces(tokenizer_dir, keep_ids=keep_ids)("text")).alias("piece", "p"))
-    return pack(pieces.select("doc_id", "piece", "p.*"))
+    pieces = pieces.select("doc_id", "piece", "p.*")
+    if not keep_ids:
+        order = ["doc_id", "piece"]
+        pieces = stored(pieces, "document-pieces").repartitionByRange(*order).sortWithinPartitions(*order)
+    return pack(pieces)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -89,3 +89,9 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark):
     assert got == want
     sequences_are_gapless(rows)
     assert packed(docs.limit(0)).count() == 0
+
+
+def test_places_do_not_depend_on_how_documents_are_split(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat('word ', cast(id % 40 as int)) as text")
+    one, two = (sorted(map(tuple, packed(docs.repartition(n)).collect())) for n in (1, 7))
+    assert one == two
